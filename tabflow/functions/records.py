@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 NEEDS_QUOTES = r'[,"\r\n]'
 LINE_BREAK = r"[\r\n]"
 QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
-# One field per match: a closed quoted field followed by a comma or the end, else anything up to a comma.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field per match, each introduced by its comma (the line is read with a comma in front): a
+# closed quoted field followed by a comma or the end, else anything up to the next comma.
+FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def _c(col: Column | str) -> Column:
@@ -52,7 +53,7 @@ def unquote_field(field: Column) -> Column:
 
 def split_quoted(line: Column | str) -> Column:
     """All fields of a line, quote-aware."""
-    raw = F.regexp_extract_all(_c(line), F.lit(FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(FIELD), 1)
     return F.transform(raw, unquote_field)
 
 
