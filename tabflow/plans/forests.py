@@ -115,7 +115,8 @@ def forest_vote_predict(spark: SparkSession, data_dir: str, depth: int = VOTE_DE
     return FO.vote(model, scoring).select("PassengerId", "votes", "prediction")
 
 
-def _clean_features(df: DataFrame) -> DataFrame:
+def clean_feature_array(df: DataFrame) -> DataFrame:
+    """Add ``features``: the seven cleaned columns as an array of doubles."""
     return df.withColumn("features", F.array(*[F.col(c).cast("double") for c in CLEAN_COLUMNS]))
 
 
@@ -123,8 +124,8 @@ def cleaned_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     """Labeled and scoring passengers cleaned with their own statistics and the labeled dictionary."""
     train = distinct_train(spark, data_dir)
     dictionary = port_dictionary(train)
-    clean_train = _clean_features(clean(train, dictionary)).withColumn("label", F.col("Survived").cast("double"))
-    clean_test = _clean_features(clean(distinct_test(spark, data_dir), dictionary))
+    clean_train = clean_feature_array(clean(train, dictionary)).withColumn("label", F.col("Survived").cast("double"))
+    clean_test = clean_feature_array(clean(distinct_test(spark, data_dir), dictionary))
     return clean_train, clean_test
 
 
