@@ -110,12 +110,17 @@ def manifest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred type per layout and header column of the raw manifest files."""
+    return infer_schema(manifest_lines(spark, data_dir))
+
+
+def infer_schema(lines: DataFrame) -> DataFrame:
     """Inferred type per layout and header column over records with the header's field count.
 
     A column is ``int`` when every non-empty value is a 32-bit integer, else ``bigint`` for 64-bit
     integers, else ``double`` for decimal numbers, else ``string`` (also when it has no value).
     """
-    rec = records(manifest_lines(spark, data_dir)).where(F.size("fields") == F.size("header"))
+    rec = records(lines).where(F.size("fields") == F.size("header"))
     cells = rec.select("layout", F.posexplode(F.arrays_zip(F.col("header").alias("column"), F.col("fields").alias("value"))).alias("pos", "cell"))
     cells = cells.select("layout", (F.col("pos") + 1).cast("int").alias("position"), F.col("cell.column").alias("column"), F.col("cell.value").alias("value"))
     v = F.col("value")
