@@ -29,10 +29,14 @@ REASON_TYPE = "type"
 REASON_VALUE = "value"
 
 
-def field(fields: Column, header: Column, name: str) -> Column:
-    """The field under header column ``name`` (null when the header lacks it); empty reads as null."""
-    pos = F.array_position(header, F.lit(name)).cast("int")
-    value = F.when(pos > 0, F.element_at(fields, F.greatest(pos, F.lit(1))))
+def record_map(fields: Column, header: Column) -> Column:
+    """Header name to field text, for a record with the header's field count (else null)."""
+    return F.when(F.size(fields) == F.size(header), F.map_from_arrays(header, fields))
+
+
+def field(record: Column, name: str) -> Column:
+    """The field under header column ``name`` (null when absent); an empty field reads as null."""
+    value = F.try_element_at(record, F.lit(name))
     return F.when(value != F.lit(""), value)
 
 
@@ -44,23 +48,23 @@ def is_decimal(value: Column) -> Column:
     return value.rlike(DECIMAL)
 
 
-def reject_reason(line: Column, fields: Column, header: Column) -> Column:
-    """The first failing check of a record, or null for a valid record."""
+def reject_reason(line: Column, fields: Column, header: Column, record: Column) -> Column:
+    """The first failing check of a record, or null for a valid record (``record`` from ``record_map``)."""
     def present(name: str) -> Column:
         return F.array_contains(header, F.lit(name))
 
     bad_int = F.lit(False)
     for name in INTEGER_COLUMNS:
-        v = field(fields, header, name)
+        v = field(record, name)
         type_name = "bigint" if name == "PassengerId" else "int"
         bad_int = bad_int | (present(name) & ~F.coalesce(is_integer(v, type_name), F.lit(False)))
     bad_dec = F.lit(False)
     for name in DECIMAL_COLUMNS:
-        v = field(fields, header, name)
+        v = field(record, name)
         bad_dec = bad_dec | (v.isNotNull() & ~is_decimal(v))
-    survived = field(fields, header, "Survived").try_cast("int")
-    pclass = field(fields, header, "Pclass").try_cast("int")
-    sex = F.lower(F.trim(F.coalesce(field(fields, header, "Sex"), F.lit(""))))
+    survived = field(record, "Survived").try_cast("int")
+    pclass = field(record, "Pclass").try_cast("int")
+    sex = F.lower(F.trim(F.coalesce(field(record, "Sex"), F.lit(""))))
     bad_value = (present("Survived") & ~survived.isin(0, 1)) | ~pclass.between(1, 3) | ~sex.isin(*SEXES)
     return (
         F.when(~line.rlike(WELL_QUOTED), F.lit(REASON_QUOTE))
@@ -70,10 +74,11 @@ def reject_reason(line: Column, fields: Column, header: Column) -> Column:
     )
 
 
-def typed_columns(fields: Column, header: Column) -> list[Column]:
+def typed_columns(record: Column) -> list[Column]:
     """The passenger columns of a valid record, typed; Sex is stored trimmed and lower-cased."""
+
     def f(name: str) -> Column:
-        return field(fields, header, name)
+        return field(record, name)
 
     return [
         f("PassengerId").cast("bigint").alias("PassengerId"),

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.functions.manifest import DECIMAL, INTEGER, reject_reason, typed_columns
+from tabflow.functions.manifest import DECIMAL, INTEGER, record_map, reject_reason, typed_columns
 from tabflow.functions.records import split_quoted
-from tabflow.session import fresh_dir
+from tabflow.session import fresh_dir, scratch_root
 from tabflow.sources.tables import MANIFEST_CSV, read_table
 
 PASSENGER_COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
@@ -43,9 +43,9 @@ def records(lines: DataFrame) -> DataFrame:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Records with ``reason`` (null when valid)."""
-    rec = records(lines)
-    return rec.withColumn("reason", reject_reason(F.col("line"), F.col("fields"), F.col("header")))
+    """Records with ``record`` (header name to field) and ``reason`` (null when valid)."""
+    rec = records(lines).withColumn("record", record_map(F.col("fields"), F.col("header")))
+    return rec.withColumn("reason", reject_reason(F.col("line"), F.col("fields"), F.col("header"), F.col("record")))
 
 
 def rejects(classified: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def rejects(classified: DataFrame) -> DataFrame:
 def valid_passengers(classified: DataFrame) -> DataFrame:
     """Typed rows of the valid records, with their origin ``(received_at, file_name, line_no)``."""
     valid = classified.where(F.col("reason").isNull())
-    return valid.select(*typed_columns(F.col("fields"), F.col("header")), "file_name", "line_no", "received_at")
+    return valid.select(*typed_columns(F.col("record")), "file_name", "line_no", "received_at")
 
 
 def first_arrivals(passengers: DataFrame) -> DataFrame:
@@ -95,7 +95,10 @@ def manifest_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrived file: layout, arrival time, records, valid, rejected and new (kept) records."""
     lines = manifest_lines(spark, data_dir)
-    classified = classify(lines)
+    # Both the kept rows and the per-line counts read the parse; checkpointing it once to the
+    # shared checkpoint folder keeps the parse from running twice.
+    scratch_root(spark)
+    classified = classify(lines).select("file_name", "line_no", "reason", "record", "received_at").checkpoint(eager=True)
     kept = first_arrivals(valid_passengers(classified)).select("file_name", "line_no", F.lit(1).alias("_kept"))
     per_line = classified.select("file_name", "line_no", "reason").join(kept, ["file_name", "line_no"], "left")
     counts = per_line.groupBy("file_name").agg(
