@@ -32,12 +32,14 @@ def score_counts(scored: DataFrame, score: str, label: str, by: Sequence[str] =
 
 
 def curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., threshold, tp, fp, p, n, precision, recall, fpr)`` in descending threshold order."""
+    """``(by..., threshold, pos, neg, tp, fp, p, n, precision, recall, fpr)`` per distinct threshold."""
     running = Window.partitionBy(*by).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*by)
     c = counts.select(
         *by,
         "threshold",
+        "pos",
+        "neg",
         F.sum("pos").over(running).alias("tp"),
         F.sum("neg").over(running).alias("fp"),
         F.sum("pos").over(whole).alias("p"),
@@ -90,12 +92,32 @@ def error_rate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def summary(counts: DataFrame, by: Sequence[str] = (), start_precision: float = 1.0) -> DataFrame:
+    """``(by..., n, error, au_pr, au_roc)`` in one pass over the curve (0/1 predictions as scores)."""
+    order = Window.partitionBy(*by).orderBy(F.desc("threshold"))
+    c = curve(counts, by)
+
+    def segment(x: str, y: str, x0: float, y0: float):
+        return (F.col(x) - F.lag(F.col(x), 1, x0).over(order)) * (F.col(y) + F.lag(F.col(y), 1, y0).over(order)) / 2.0
+
+    wrong = F.when(F.col("threshold") != 1.0, F.col("pos")).otherwise(0) + F.when(F.col("threshold") != 0.0, F.col("neg")).otherwise(0)
+    parts = c.select(
+        *by,
+        (F.col("pos") + F.col("neg")).alias("_rows"),
+        wrong.alias("_wrong"),
+        segment("recall", "precision", 0.0, start_precision).alias("_pr"),
+        segment("fpr", "recall", 0.0, 0.0).alias("_roc"),
+    )
+    table = parts.groupBy(*by).agg(F.sum("_rows").alias("n"), F.sum("_wrong").alias("_wrong"), F.sum("_pr").alias("au_pr"), F.sum("_roc").alias("au_roc"))
+    return table.select(*by, "n", F.try_divide(F.col("_wrong").cast("double"), F.col("n")).alias("error"), "au_pr", "au_roc")
+
+
 def leaderboard(counts: DataFrame, by: Sequence[str], tie_break: Sequence[str] | None = None, start_precision: float = 1.0) -> DataFrame:
     """``(position, by..., error, au_pr, au_roc)``: every model, worst validation error first.
 
     ``tie_break`` orders equal errors (descending), by default the model keys themselves.
     """
     tie_break = list(tie_break) if tie_break is not None else list(by)
-    table = error_rate(counts, by).join(area_under_pr(counts, by, start_precision), list(by)).join(area_under_roc(counts, by), list(by))
+    table = summary(counts, by, start_precision)
     order = Window.orderBy(F.desc("error"), *[F.desc(c) for c in tie_break])
     return table.select(F.row_number().over(order).cast("int").alias("position"), *by, "error", "au_pr", "au_roc")

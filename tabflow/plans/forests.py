@@ -55,6 +55,8 @@ def run_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, depth
     fit_rows = FO.training_layout(doubled.where(F.col("side") == "train"), "PassengerId", "features", "label")
     valid = _vectors(doubled.where(F.col("side") == "valid")).cache()
     scoring = _vectors(grid_feature_columns(distinct_test(spark, data_dir))).cache()
+    valid.count()
+    scoring.count()
     models = FO.fit_grid(fit_rows, depths, sizes, seed)
 
     def scored(frame: DataFrame, cols: list[str]) -> DataFrame:
