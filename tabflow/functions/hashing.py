@@ -52,7 +52,9 @@ def _rotl(x: Column, r: int) -> Column:
 
 
 def _scramble(k: Column) -> Column:
-    return _let(_mul(k, C1), lambda a: _let(_rotl(a, 15), lambda b: _mul(b, C2)))
+    """Block scramble, written out in place: repeating a few integer operations is cheaper than
+    binding intermediate values through one-element arrays."""
+    return _mul(_rotl(_mul(k, C1), 15), C2)
 
 
 def _fmix(h: Column) -> Column:
@@ -73,7 +75,8 @@ def _fmix_bound(h: Column) -> Column:
 
 
 def _mix_step(h: Column, k: Column) -> Column:
-    return _let(h.bitwiseXOR(k), lambda x: (_rotl(x, 13) * _lit(5) + _lit(MIX_ADD)).bitwiseAND(_lit(MASK32)))
+    x = h.bitwiseXOR(k)
+    return (_rotl(x, 13) * _lit(5) + _lit(MIX_ADD)).bitwiseAND(_lit(MASK32))
 
 
 def _unsigned_hash(s: Column) -> Column:
@@ -82,8 +85,7 @@ def _unsigned_hash(s: Column) -> Column:
         pairs = (units / 2).cast("int")
         block_index = F.filter(F.sequence(F.lit(0), pairs), lambda i: i < pairs)
         blocks = F.transform(block_index, lambda i: F.conv(hx.substr(i * 8 + 1, F.lit(8)), 16, 10).cast("bigint"))
-        scrambled = F.transform(F.transform(F.transform(blocks, lambda b: _mul(b, C1)), lambda b: _rotl(b, 15)), lambda b: _mul(b, C2))
-        body = F.aggregate(scrambled, _lit(STRING_SEED), _mix_step)
+        body = F.aggregate(F.transform(blocks, _scramble), _lit(STRING_SEED), _mix_step)
         tail = F.conv(hx.substr((units - 1) * 4 + 1, F.lit(4)), 16, 10).cast("bigint")
         return _let(
             body,

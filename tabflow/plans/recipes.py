@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import hashed_indices, string_hash
 from tabflow.functions.records import head, line_label, split_plain, split_quoted, tail
-from tabflow.session import fresh_dir
+from tabflow.session import fresh_dir, spread
 from tabflow.sources.json import read_json_arrays
 from tabflow.sources.tables import RECIPE_DOCS, RECIPE_LINES, read_table
 from tabflow.sources.text import read_lines, record_lines, write_lines
@@ -118,9 +118,15 @@ def ingredient_vocabulary_size_approx(spark: SparkSession, data_dir: str) -> Dat
 
 
 def recipe_token_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct recipe as a labeled binary sparse example: hashed cuisine and ingredient indices."""
-    df = distinct_recipes(spark, data_dir)
-    return df.select("id", string_hash("cuisine").alias("label_hash"), hashed_indices("ingredients").alias("indices"))
+    """Each distinct recipe as a labeled binary sparse example: hashed cuisine and ingredient indices.
+
+    Rows equal in id are copies, so hashing happens before the de-duplication: the hashing runs
+    spread over all cores and the shuffle carries compact index arrays instead of ingredient text.
+    """
+    df = spread(recipe_docs(spark, data_dir))
+    hashed = df.select("id", string_hash("cuisine").alias("label_hash"), hashed_indices("ingredients").alias("indices"))
+    return hashed.dropDuplicates(["id"])
+
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -131,7 +137,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def recipe_line_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe line split quote-aware into its label and tokens, empty fields kept."""
-    return split_lines(recipe_lines(spark, data_dir))
+    return split_lines(spread(recipe_lines(spark, data_dir)))
 
 
 def line_examples(lines: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def line_examples(lines: DataFrame) -> DataFrame:
 
 def recipe_line_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe line as a labeled sparse example."""
-    return line_examples(recipe_lines(spark, data_dir))
+    return line_examples(spread(recipe_lines(spark, data_dir)))
 
 
 def recipe_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +162,7 @@ RECIPE_LINE_SUMMARY_SQL = "SELECT count(*) AS n_examples, count(DISTINCT split_p
 
 def recipe_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line label with its hashed id; labels sharing a hash keep their own rows."""
-    labels = recipe_lines(spark, data_dir).select(line_label("value").alias("label")).distinct()
+    labels = spread(recipe_lines(spark, data_dir)).select(line_label("value").alias("label")).distinct()
     return labels.select("label", string_hash("label").alias("label_hash"))
 
 

@@ -51,3 +51,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the default parallelism when the scan yields fewer partitions.
+
+    A small file read as one row group is one task; for CPU-heavy per-row work (parsing,
+    hashing) a round-robin repartition lets every core take part.  Inputs that already have
+    enough partitions are returned unchanged, so large scans pay nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
