@@ -158,3 +158,32 @@ def cleaned_forest_submission(spark: SparkSession, data_dir: str, path: str | No
     path = path or fresh_dir(spark, "forest-submission")
     write_submission(_mean_scores(spark, data_dir, seed).select("PassengerId", F.col("prediction").alias("Survived")), path)
     return read_submission(spark, path)
+
+
+def doubled_split_overlap(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How optimistic the grid job's validation is: validation rows whose twin copy is in training.
+
+    ``(n_valid, n_twin_in_train, share)``: with independent 0.7 / 0.3 draws per copy, about 70%
+    of validation rows have their twin in training.
+    """
+    from tabflow.plans.passengers import doubled_weighted_split
+
+    per_id = doubled_weighted_split(spark, data_dir, seed).groupBy("PassengerId").agg(
+        F.count_if(F.col("side") == "valid").alias("v"), F.count_if(F.col("side") == "train").alias("t")
+    )
+    totals = per_id.agg(F.sum("v").alias("n_valid"), F.sum(F.when(F.col("t") > 0, F.col("v")).otherwise(0)).alias("n_twin_in_train"))
+    return totals.select(
+        F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid"),
+        F.coalesce("n_twin_in_train", F.lit(0)).cast("bigint").alias("n_twin_in_train"),
+        F.try_divide(F.col("n_twin_in_train").cast("double"), F.col("n_valid")).alias("share"),
+    )
+
+
+def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``(feature, importance)``: the gini forest's mean impurity decrease per cleaned column.
+
+    Importances are normalised to sum to 1; they come from the fitted model (one row per feature).
+    """
+    train, _ = cleaned_tables(spark, data_dir)
+    importances = fit_gini(train, seed).featureImportances.toArray()
+    return spark.createDataFrame([(name, float(v)) for name, v in zip(CLEAN_COLUMNS, importances)], "feature string, importance double")

@@ -51,3 +51,17 @@ def test_grid_leaderboard_and_predictions(spark, small_dir, scratch):
     assert set(predictions.columns) == {"value", "depth", "trees"}
     ids = P.distinct_test(spark, small_dir).count()
     assert predictions.count() == 20 * ids
+
+
+def test_split_overlap_is_near_seventy_percent(spark, small_dir):
+    import math
+
+    r = FR.doubled_split_overlap(spark, small_dir).first()
+    assert r.n_twin_in_train <= r.n_valid
+    assert abs(r.share - 0.7) <= 4 * math.sqrt(0.21 / r.n_valid)
+
+
+def test_feature_importances_are_a_distribution(spark, small_dir):
+    rows = FR.forest_feature_importances(spark, small_dir).collect()
+    assert [r.feature for r in rows] == P.CLEAN_COLUMNS
+    assert all(r.importance >= 0 for r in rows) and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
