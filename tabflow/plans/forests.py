@@ -102,7 +102,7 @@ def forest_grid_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def _entropy_forest(spark: SparkSession, data_dir: str, depth: int, trees: int, seed: int) -> RandomForestClassificationModel:
     rows = FO.training_layout(grid_feature_columns(distinct_train(spark, data_dir)), "PassengerId", "features", "label")
-    return FO.fit(rows, trees, depth, "entropy", "sqrt", seed)
+    return FO.fit_once(rows, trees, depth, "entropy", "sqrt", seed)
 
 
 def forest_fit_entropy(spark: SparkSession, data_dir: str, depth: int = VOTE_DEPTH, trees: int = VOTE_TREES, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -133,7 +133,7 @@ def cleaned_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def fit_gini(train: DataFrame, seed: int = DEFAULT_SEED) -> RandomForestClassificationModel:
     rows = FO.training_layout(train, "PassengerId", "features", "label")
-    return FO.fit(rows, GINI_TREES, GINI_DEPTH, "gini", GINI_SUBSET, seed)
+    return FO.fit_once(rows, GINI_TREES, GINI_DEPTH, "gini", GINI_SUBSET, seed)
 
 
 def forest_fit_gini(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
