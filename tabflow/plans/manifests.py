@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.manifest import DECIMAL, INTEGER, record_map, reject_reason, typed_columns
 from tabflow.functions.records import split_quoted
+from tabflow.plans.passengers import PASSENGER_COLUMNS
 from tabflow.session import fresh_dir, scratch_root
 from tabflow.sources.tables import MANIFEST_CSV, read_table
 
-PASSENGER_COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
 INGEST_COLUMNS = PASSENGER_COLUMNS + ["file_name", "line_no"]
 
 

@@ -22,7 +22,15 @@ from tabflow.operators.impute import fill_constant, fill_group_median, fill_mean
 from tabflow.operators.ordering import with_position
 from tabflow.operators.split import replicate, weighted_split
 from tabflow.session import fresh_dir
-from tabflow.sources.csv import TRAIN_SCHEMA, read_csv, read_submission, write_csv, write_submission
+from tabflow.sources.csv import (
+    TRAIN_SCHEMA,
+    read_csv,
+    read_prediction_lines,
+    read_submission,
+    write_csv,
+    write_prediction_lines,
+    write_submission,
+)
 from tabflow.sources.tables import MANIFEST_TEST, MANIFEST_TRAIN, PROJECT_TABLES, read_table
 
 PASSENGER_COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
@@ -368,6 +376,7 @@ def rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _RULE_SCORE = "CASE WHEN Sex = 'female' AND NOT coalesce(Pclass = 3 AND Fare >= 20, false) THEN 1.0 ELSE 0.0 END"
+_RULE_PREDICTION = "CASE WHEN Sex = 'female' AND NOT coalesce(Pclass = 3 AND Fare >= 20, false) THEN 1 ELSE 0 END"
 RULE_SCORES_SQL = f"""
 SELECT 'sex' AS rule, PassengerId, CASE WHEN Sex = 'female' THEN 1.0 ELSE 0.0 END AS score, CAST(Survived AS DOUBLE) AS label FROM {_T}
 UNION ALL
@@ -490,12 +499,16 @@ SELECT e.rule, e.Pclass, e.n, e.error, roc.au_roc FROM e JOIN roc ON e.rule = ro
 
 
 def grid_feature_columns(df: DataFrame) -> DataFrame:
-    """``(PassengerId, label, features)`` with features [Pclass, sex code, Fare or 0.0, SibSp + Parch]."""
+    """``(PassengerId, label, features)`` with features [Pclass, sex code, Fare or 0.0, SibSp + Parch].
+
+    ``label`` is Survived as a double, or null for a table without it (the scoring table).
+    """
     sex_code = encode_strict("Sex", SEX_CODES_GRID, "Sex").cast("double")
     features = F.array(
         F.col("Pclass").cast("double"), sex_code, F.coalesce(F.col("Fare"), F.lit(0.0)), (F.col("SibSp") + F.col("Parch")).cast("double")
     )
-    return df.select("PassengerId", F.col("Survived").cast("double").alias("label") if "Survived" in df.columns else F.lit(None).cast("double").alias("label"), features.alias("features"))
+    label = F.col("Survived").cast("double") if "Survived" in df.columns else F.lit(None).cast("double")
+    return df.select("PassengerId", label.alias("label"), features.alias("features"))
 
 
 def grid_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -562,7 +575,7 @@ def baseline_submission(spark: SparkSession, data_dir: str, path: str | None = N
     return read_submission(spark, path)
 
 
-BASELINE_SUBMISSION_SQL = f"SELECT PassengerId, CAST({_RULE_SCORE.replace('1.0', '1').replace('0.0', '0')} AS INTEGER) AS Survived FROM {_S}"
+BASELINE_SUBMISSION_SQL = f"SELECT PassengerId, CAST({_RULE_PREDICTION} AS INTEGER) AS Survived FROM {_S}"
 
 
 def manifest_csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -577,8 +590,6 @@ MANIFEST_CSV_ROUNDTRIP_SQL = "SELECT * FROM manifest_train"
 
 def rule_prediction_folders(spark: SparkSession, data_dir: str, path: str | None = None, single_file: bool = False) -> DataFrame:
     """Both rules' predictions for scoring passengers, written as ``rule=NAME`` folders of id,prediction lines."""
-    from tabflow.sources.csv import read_prediction_lines, write_prediction_lines
-
     path = path or fresh_dir(spark, "rule-predictions")
     df = distinct_test(spark, data_dir)
     scored = df.select(
@@ -592,5 +603,5 @@ def rule_prediction_folders(spark: SparkSession, data_dir: str, path: str | None
 RULE_PREDICTION_FOLDERS_SQL = f"""
 SELECT 'sex' AS rule, PassengerId, CAST(CASE WHEN Sex = 'female' THEN 1 ELSE 0 END AS INTEGER) AS prediction FROM {_S}
 UNION ALL
-SELECT 'sex_class_fare' AS rule, PassengerId, CAST({_RULE_SCORE.replace('1.0', '1').replace('0.0', '0')} AS INTEGER) AS prediction FROM {_S}
+SELECT 'sex_class_fare' AS rule, PassengerId, CAST({_RULE_PREDICTION} AS INTEGER) AS prediction FROM {_S}
 """
