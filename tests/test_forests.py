@@ -1,4 +1,4 @@
-"""Forest jobs: the invariants that hold for any fitted forest, since forests have no exact oracle."""
+"""Forest jobs: the invariants that hold for any fitted forest, since a fitted forest has no exact expected output."""
 
 from __future__ import annotations
 
