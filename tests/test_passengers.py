@@ -192,3 +192,22 @@ def test_csv_roundtrip_reads_back_with_inferred_types(spark, odd_dir, scratch):
     cols = back.columns
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, P.train_table(spark, odd_dir).select(*cols).collect()))
     assert sorted(map(tuple, inferred.select(*[F.col(c).cast(back.schema[c].dataType) for c in cols]).collect())) == sorted(map(tuple, back.collect()))
+
+
+def test_roc_area_agrees_with_spark_ml_evaluator(spark, small_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    scored = P.rule_scores(spark, small_dir)
+    mine = {r.rule: r.au_roc for r in metrics.area_under_roc(metrics.score_counts(scored, "score", "label", ["rule"]), ["rule"]).collect()}
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0)
+    for rule, area in mine.items():
+        assert abs(evaluator.evaluate(scored.where(F.col("rule") == rule)) - area) < 1e-9
+
+
+def test_one_hot_key_holding_a_third_of_rows(spark):
+    rows = [(1, 0, 3, "male", None)] * 300 + [(i, i % 2, 1 + i % 3, "female", float(i)) for i in range(2, 602)]
+    df = spark.createDataFrame(rows, "PassengerId long, Survived int, Pclass int, Sex string, Fare double").repartition(6)
+    distinct = df.dropDuplicates(["PassengerId"])
+    assert distinct.count() == 601
+    filled = fill_group_median(distinct, "Fare", ["Pclass"])
+    assert filled.where("PassengerId = 1").first().Fare is not None

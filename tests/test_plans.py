@@ -24,3 +24,38 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(P.missing_fare_rows(spark, small_dir))
     assert "ReadSchema: struct<PassengerId:bigint,Pclass:int,Fare:double>" in plan
     assert "PushedFilters" in plan
+
+
+def _partial_before_exchange(plan: str) -> bool:
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1 : i + 4])
+            if "partial_" in below:
+                return True
+    return False
+
+
+@pytest.mark.parametrize("job", [P.duplicate_passengers, P.survival_rate_by_class_sex, P.column_profile, R.ingredient_document_frequency], ids=lambda j: j.__name__)
+def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.collect()
+    assert _partial_before_exchange(_plan(df))
+
+
+def test_first_arrival_is_a_combining_aggregate(spark, small_dir):
+    from tabflow.plans import manifests as M
+
+    kept = M.first_arrivals(M.valid_passengers(M.classify(M.manifest_lines(spark, small_dir))))
+    kept.collect()
+    plan = _plan(kept)
+    assert "partial_min" in plan and "Window" not in plan
+
+
+def test_exact_neighbours_never_broadcast_training_points(spark, small_dir):
+    from tabflow.plans import points as PT
+
+    df = PT.nearest_class(spark, small_dir)
+    df.collect()
+    plan = _plan(df)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
