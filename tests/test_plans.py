@@ -59,3 +59,10 @@ def test_exact_neighbours_never_broadcast_training_points(spark, small_dir):
     df.collect()
     plan = _plan(df)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("job", [R.top_ingredients_per_cuisine], ids=lambda j: j.__name__)
+def test_top_k_is_limited_before_the_shuffle(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.collect()
+    assert "WindowGroupLimit" in _plan(df) and "Partial" in _plan(df)
