@@ -110,3 +110,29 @@ def test_schema_inference_marks_stray_text_as_string(spark):
     types = {r.column: r.type for r in M.infer_schema(df).collect()}
     assert types["PassengerId"] == "bigint" and types["Age"] == "string" and types["Fare"] == "double"
     assert types["Pclass"] == "int" and types["Cabin"] == "string"
+
+
+def test_each_rejection_reason(spark):
+    # made-up manifest lines, one per rule
+    import datetime
+
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    body = [
+        '1,0,3,"Doe, Mr. John",male,22,1,0,A/5 21171,7.25,,S',
+        '2,1,1,"Roe, Mrs. Ann ""Nan""", Female ,38,1,0,PC 17599,71.2833,C85,C',
+        '3,1,3,"Poe, Miss. Eve,female,26,0,0,STON/O2. 3101282,7.925,,S',
+        '4,1,3,"Loe, Mr. Al"x,male,26,0,0,1,7.925,,S',
+        "5,0,3,Short,male,35,0,0,373450",
+        '6,0,3,"Moe, Mr. Sam",male,abt 30,0,0,330877,8.4583,,Q',
+        '7,2,3,"Koe, Mr. Tim",male,54,0,0,17463,51.8625,E46,S',
+        '8,0,3,"Zoe, Mr. Ed",M,2,3,1,349909,21.075,,S',
+        "",
+        '9,0,4,"Hoe, Mr. Ty",male,27,0,2,347742,11.1333,,S',
+    ]
+    rows = [("f.csv", 1, header)] + [("f.csv", i + 2, line) for i, line in enumerate(body)]
+    df = spark.createDataFrame([r + (datetime.datetime(2026, 3, 1),) for r in rows], "file_name string, line_no int, line string, received_at timestamp")
+    reasons = {r.line_no: r.reason for r in M.rejects(M.classify(df)).collect()}
+    assert reasons == {4: "quote", 5: "quote", 6: "field_count", 7: "type", 8: "value", 9: "value", 11: "value"}
+    kept = {r.PassengerId: r for r in M.first_arrivals(M.valid_passengers(M.classify(df))).collect()}
+    assert sorted(kept) == [1, 2]
+    assert kept[2].Sex == "female" and kept[2].Name == 'Roe, Mrs. Ann "Nan"' and kept[1].Cabin is None
