@@ -41,10 +41,12 @@ def field(record: Column, name: str) -> Column:
 
 
 def is_integer(value: Column, type_name: str) -> Column:
+    """Whether the text is an integer that fits ``type_name`` (int or bigint)."""
     return value.rlike(INTEGER) & value.try_cast(type_name).isNotNull()
 
 
 def is_decimal(value: Column) -> Column:
+    """Whether the text is a plain decimal number (no exponent)."""
     return value.rlike(DECIMAL)
 
 

@@ -45,6 +45,7 @@ def has_line_break(fields: Column | str) -> Column:
 
 
 def unquote_field(field: Column) -> Column:
+    """A field without its enclosing quotes and with doubled quotes made single, when it is quoted."""
     return F.when(
         field.rlike(QUOTED_FIELD),
         F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),

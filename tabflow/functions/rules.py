@@ -15,11 +15,13 @@ FARE_CUTOFF = 20.0
 
 
 def sex_rule(sex: Column | str = "Sex") -> Column:
+    """1 when Sex is exactly ``female``, else 0 (other spellings and null give 0)."""
     sex = F.col(sex) if isinstance(sex, str) else sex
     return F.when(sex == F.lit("female"), F.lit(1)).otherwise(F.lit(0))
 
 
 def sex_class_fare_rule(sex: Column | str = "Sex", pclass: Column | str = "Pclass", fare: Column | str = "Fare") -> Column:
+    """As ``sex_rule``, but 0 for third class with a fare of 20 or more."""
     sex = F.col(sex) if isinstance(sex, str) else sex
     pclass = F.col(pclass) if isinstance(pclass, str) else pclass
     fare = F.col(fare) if isinstance(fare, str) else fare

@@ -132,6 +132,7 @@ def cleaned_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def fit_gini(train: DataFrame, seed: int = DEFAULT_SEED) -> RandomForestClassificationModel:
+    """The 100-tree gini forest on cleaned rows (``PassengerId``, ``features``, ``label``)."""
     rows = FO.training_layout(train, "PassengerId", "features", "label")
     return FO.fit_once(rows, GINI_TREES, GINI_DEPTH, "gini", GINI_SUBSET, seed)
 

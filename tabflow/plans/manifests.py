@@ -25,6 +25,7 @@ INGEST_COLUMNS = PASSENGER_COLUMNS + ["file_name", "line_no"]
 
 
 def manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw manifest lines, one row per (file, line number)."""
     return read_table(spark, data_dir, MANIFEST_CSV).dropDuplicates(["file_name", "line_no"])
 
 

@@ -43,18 +43,22 @@ _S = "(SELECT DISTINCT ON (PassengerId) * FROM manifest_test)"
 
 
 def train_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeled passengers, every row."""
     return read_table(spark, data_dir, MANIFEST_TRAIN)
 
 
 def test_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring passengers, every row."""
     return read_table(spark, data_dir, MANIFEST_TEST)
 
 
 def distinct_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled passengers, one row per PassengerId."""
     return train_table(spark, data_dir).dropDuplicates(["PassengerId"])
 
 
 def distinct_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring passengers, one row per PassengerId."""
     return test_table(spark, data_dir).dropDuplicates(["PassengerId"])
 
 

@@ -26,14 +26,17 @@ _D = "(SELECT DISTINCT ON (id) * FROM recipe_docs)"
 
 
 def recipe_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed recipes, every row."""
     return read_table(spark, data_dir, RECIPE_DOCS)
 
 
 def distinct_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed recipes, one row per id."""
     return recipe_docs(spark, data_dir).dropDuplicates(["id"])
 
 
 def recipe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variable-width recipe lines, every row."""
     return read_table(spark, data_dir, RECIPE_LINES)
 
 

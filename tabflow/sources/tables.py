@@ -24,6 +24,7 @@ PROJECT_TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

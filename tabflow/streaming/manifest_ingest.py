@@ -71,4 +71,5 @@ def read_passengers(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected lines with their reasons, over all micro-batches."""
     return spark.read.parquet(f"{out_dir}/quarantine").select("file_name", "line_no", "line", "reason")

@@ -15,4 +15,5 @@ from tabflow.streaming.common import run
 
 
 def start_line_hashing(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run the hashing over a stream of ``value`` lines into a parquet table at ``out_path``."""
     return run(line_examples(lines).writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, available_now)

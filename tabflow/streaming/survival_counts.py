@@ -23,6 +23,7 @@ def _write_updates(out_dir: str):
 
 
 def start_counts(passengers: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run the counts over a stream of labeled passengers; updates go to ``out_dir/batch_id=N``."""
     counts = passengers.dropDuplicates(["PassengerId"]).groupBy("Pclass", "Survived").agg(F.count(F.lit(1)).alias("n"))
     return run(counts.writeStream.outputMode("update").foreachBatch(_write_updates(out_dir)), checkpoint, available_now)
 
