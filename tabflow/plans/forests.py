@@ -27,7 +27,7 @@ from tabflow.operators import metrics
 from tabflow.operators.cleaning import clean, port_dictionary
 from tabflow.operators.split import replicate, weighted_split
 from tabflow.plans.passengers import CLEAN_COLUMNS, DEFAULT_SEED, distinct_test, distinct_train, grid_feature_columns
-from tabflow.session import fresh_dir
+from tabflow.session import fresh_dir, scratch_root
 from tabflow.sources.csv import read_prediction_lines, read_submission, write_prediction_lines, write_submission
 
 GINI_TREES = 100
@@ -53,10 +53,12 @@ def run_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, depth
     examples = grid_feature_columns(distinct_train(spark, data_dir))
     doubled = weighted_split(replicate(examples, 2, "copy"), ["PassengerId", "copy"], seed)
     fit_rows = FO.training_layout(doubled.where(F.col("side") == "train"), "PassengerId", "features", "label")
-    valid = _vectors(doubled.where(F.col("side") == "valid")).cache()
-    scoring = _vectors(grid_feature_columns(distinct_test(spark, data_dir))).cache()
-    valid.count()
-    scoring.count()
+    # Both inputs are read once per model, so they are materialised once.  A checkpoint (rather
+    # than a cache) lets adaptive execution size their partitions while computing them, and it
+    # survives the loss of an executor.
+    scratch_root(spark)
+    valid = _vectors(doubled.where(F.col("side") == "valid")).checkpoint(eager=True)
+    scoring = _vectors(grid_feature_columns(distinct_test(spark, data_dir))).checkpoint(eager=True)
     models = FO.fit_grid(fit_rows, depths, sizes, seed)
 
     def scored(frame: DataFrame, cols: list[str]) -> DataFrame:

@@ -33,11 +33,14 @@ def _first_per_id(valid: DataFrame) -> DataFrame:
 
 
 def _merge_batch(out_dir: str):
-    typed_root, quarantine_root = f"{out_dir}/passengers", f"{out_dir}/quarantine"
+    typed_root, quarantine_root, staging_root = f"{out_dir}/passengers", f"{out_dir}/quarantine", f"{out_dir}/_classified"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classify(batch.dropDuplicates(["file_name", "line_no"])).persist()
+        # The parse feeds two writes; it is staged once per micro-batch (overwritten on replay).
+        staged = f"{staging_root}/batch_id={batch_id}"
+        classify(batch.dropDuplicates(["file_name", "line_no"])).write.mode("overwrite").parquet(staged)
+        classified = spark.read.parquet(staged)
         rejects(classified).write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
         candidates = _first_per_id(valid_passengers(classified))
         if path_exists(spark, typed_root):
@@ -54,7 +57,6 @@ def _merge_batch(out_dir: str):
                 F.col("_seen").isNull() | (F.struct(*_ORDER) < F.col("_seen"))
             ).drop("_seen")
         candidates.select(*INGEST_COLUMNS, "received_at").write.mode("overwrite").parquet(f"{typed_root}/batch_id={batch_id}")
-        classified.unpersist()
 
     return merge
 
