@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,3 +29,20 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, p
         query.awaitTermination()
         return query
     return writer.trigger(processingTime=processing_time or "10 seconds").start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start stateful queries with ``n`` state partitions (default: the cluster's parallelism).
+
+    A streaming query fixes its number of state partitions in its checkpoint when it first
+    starts; later restarts keep that number whatever the session says.  The session setting is
+    restored once the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -24,13 +24,14 @@ from tabflow.operators.cleaning import CleaningStats, clean, own_stats, port_dic
 from tabflow.operators.impute import group_medians
 from tabflow.plans.forests import clean_feature_array, fit_gini
 from tabflow.plans.passengers import CLEAN_COLUMNS
-from tabflow.streaming.common import run
+from tabflow.streaming.common import run, state_partitions
 
 
 def start_rule_scoring(passengers: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Score each distinct arriving passenger with the sex, class and fare rule."""
     scored = passengers.dropDuplicates(["PassengerId"]).select("PassengerId", sex_class_fare_rule().cast("int").alias("Survived"))
-    return run(scored.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, available_now)
+    with state_partitions(passengers.sparkSession):
+        return run(scored.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, available_now)
 
 
 def prepare_forest(spark: SparkSession, train: DataFrame, model_dir: str, seed: int) -> None:
@@ -69,5 +70,6 @@ def start_forest_scoring(passengers: DataFrame, model_dir: str, out_path: str, c
     """Score each distinct arriving passenger with the saved forest."""
     model, dictionary, stats = load_forest(passengers.sparkSession, model_dir)
     scored = score_with_forest(passengers.dropDuplicates(["PassengerId"]), model, dictionary, stats)
-    return run(scored.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, available_now)
+    with state_partitions(passengers.sparkSession):
+        return run(scored.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, available_now)
 

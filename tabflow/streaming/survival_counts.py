@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.streaming.common import run
+from tabflow.streaming.common import run, state_partitions
 
 
 def _write_updates(out_dir: str):
@@ -25,7 +25,8 @@ def _write_updates(out_dir: str):
 def start_counts(passengers: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run the counts over a stream of labeled passengers; updates go to ``out_dir/batch_id=N``."""
     counts = passengers.dropDuplicates(["PassengerId"]).groupBy("Pclass", "Survived").agg(F.count(F.lit(1)).alias("n"))
-    return run(counts.writeStream.outputMode("update").foreachBatch(_write_updates(out_dir)), checkpoint, available_now)
+    with state_partitions(passengers.sparkSession):
+        return run(counts.writeStream.outputMode("update").foreachBatch(_write_updates(out_dir)), checkpoint, available_now)
 
 
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
