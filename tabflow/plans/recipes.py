@@ -114,10 +114,13 @@ SELECT cuisine, rank, ingredient, n_recipes FROM (
 
 def ingredient_vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of the distinct ingredient names and cuisines (for sizing hashed spaces)."""
-    df = recipe_docs(spark, data_dir)
-    ingredients = df.select(F.explode("ingredients").alias("x")).agg(F.approx_count_distinct("x", VOCABULARY_RSD).alias("n_ingredients_estimate"))
-    cuisines = df.agg(F.approx_count_distinct("cuisine", VOCABULARY_RSD).alias("n_cuisines_estimate"))
-    return ingredients.crossJoin(cuisines)
+    # explode_outer keeps recipes with empty lists, so every cuisine is still seen; repeated
+    # cuisine values do not change a distinct-count sketch.
+    pairs = recipe_docs(spark, data_dir).select("cuisine", F.explode_outer("ingredients").alias("x"))
+    return pairs.agg(
+        F.approx_count_distinct("x", VOCABULARY_RSD).alias("n_ingredients_estimate"),
+        F.approx_count_distinct("cuisine", VOCABULARY_RSD).alias("n_cuisines_estimate"),
+    )
 
 
 def recipe_token_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
