@@ -366,11 +366,12 @@ def gender_rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 GENDER_RULE_PREDICTIONS_SQL = f"SELECT PassengerId, CAST(CASE WHEN Sex = 'female' THEN 1 ELSE 0 END AS INTEGER) AS Survived FROM {_S}"
 
 
-def score_rules(df: DataFrame) -> DataFrame:
-    """``(rule, PassengerId, score, label)``: every passenger scored by every baseline rule."""
+def score_rules(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``(rule, PassengerId, score, label, keep...)``: every passenger scored by every baseline rule."""
+    keep = keep or []
     rules = F.array(*[F.struct(F.lit(name).alias("rule"), col.cast("double").alias("score")) for name, col in rule_columns().items()])
-    return df.select("PassengerId", F.col("Survived").cast("double").alias("label"), F.explode(rules).alias("r")).select(
-        "r.rule", "PassengerId", "r.score", "label"
+    return df.select("PassengerId", F.col("Survived").cast("double").alias("label"), *keep, F.explode(rules).alias("r")).select(
+        "r.rule", "PassengerId", "r.score", "label", *keep
     )
 
 
@@ -475,8 +476,7 @@ FROM e JOIN pr ON e.rule = pr.rule JOIN roc ON e.rule = roc.rule
 
 def rule_metrics_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and ROC area of each rule within each ticket class."""
-    df = distinct_train(spark, data_dir)
-    scored = score_rules(df).join(df.select("PassengerId", "Pclass"), "PassengerId")
+    scored = score_rules(distinct_train(spark, data_dir), keep=["Pclass"])
     counts = metrics.score_counts(scored, "score", "label", ["rule", "Pclass"])
     return metrics.error_rate(counts, ["rule", "Pclass"]).join(metrics.area_under_roc(counts, ["rule", "Pclass"]), ["rule", "Pclass"]).select(
         "rule", "Pclass", "n", "error", "au_roc"
