@@ -66,3 +66,22 @@ def test_top_k_is_limited_before_the_shuffle(spark, small_dir, job):
     df = job(spark, small_dir)
     df.collect()
     assert "WindowGroupLimit" in _plan(df) and "Partial" in _plan(df)
+
+
+def test_global_position_avoids_a_single_partition_window(spark, small_dir):
+    df = P.sort_by_fare(spark, small_dir)
+    df.collect()
+    # Only the per-partition offsets (one row per partition) pass through a window; the rows are
+    # numbered inside their own partitions.
+    assert "row_number" not in _plan(df)
+
+
+def test_library_and_tests_stand_alone():
+    import ast
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for path in list((root / "tabflow").rglob("*.py")) + list((root / "tests").rglob("*.py")):
+        for node in ast.walk(ast.parse(path.read_text())):
+            names = [a.name for a in node.names] if isinstance(node, ast.Import) else [node.module or ""] if isinstance(node, ast.ImportFrom) else []
+            assert not any(n.startswith(("_checks", "__spark_entry__")) for n in names), path
