@@ -10,11 +10,12 @@ agree in a whole band of slots are compared exactly.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.components import components
@@ -24,6 +25,10 @@ from tabflow.llm.text import mix64, row_slices, shingles, span_hashes, words
 SIZE = 64
 BANDS = 16
 SIMILARITY = 0.8
+# Signature and band length for texts that are still to be compared after the first turn.  At a
+# similarity of 0.8 all but 1 in 100,000 pairs share one of these 102 bands.
+SHARP_SIZE = 1024
+SHARP_ROWS = 10
 _NEXT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -120,33 +125,60 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], batch["pivot"], pa.array(similarity, pa.float64())], ["id", "pivot", "similarity"])
 
 
-def linked_texts(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` within buckets, given ``(bucket, id)`` and the ids' shingle sets.
-
-    In each bucket all members are compared with one of them, the one that shares most buckets with
-    others.  Those that are not similar to it form the bucket of the next turn, until every bucket is
-    used up.  So a group of n near-copies costs n comparisons, not n squared, and no member is left
-    out.
+def _sharper_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 100):
+            part = batch.slice(begin, 100)
+            sets = [np.frombuffer(v.as_buffer(), np.uint32) for v in part["elements"]]
+            owner = np.repeat(np.arange(len(sets)), [x.size for x in sets])
+            elements = mix64(np.concatenate(sets).astype(np.uint64))
+            points = signatures(owner, elements, np.ones(owner.size, np.int64), len(sets), SHARP_SIZE).view(np.uint64)
+            slots = points[:, : SHARP_SIZE // SHARP_ROWS * SHARP_ROWS].reshape(len(sets), -1, SHARP_ROWS)
+            bands = np.broadcast_to(np.arange(slots.shape[1], dtype=np.uint64), slots.shape[:2]).copy()
+            for k in range(SHARP_ROWS):
+                bands = mix64(bands * _NEXT + slots[:, :, k])
+            yield pa.RecordBatch.from_pydict({"bucket": bands.view(np.int64).ravel(), "id": np.repeat(part["id"].to_numpy(), slots.shape[1])})
+
+
+def joined_texts(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """Components (``id``, ``component``) of similar texts, given ``(bucket, id)`` and the ids' shingle sets.
+
+    In each bucket all members are compared with one of them, at first the one that shares most
+    buckets with others.  Those that are similar to it are done there, and so is the one itself; the
+    rest form the bucket of the next turn, in which twice as many are compared with all.  Texts that other buckets have joined already need no
+    comparison, so a bucket whose members all belong together is done, and the next one to compare
+    are taken from the smallest components.  So a group of n near-copies costs about n comparisons, not
+    n squared, and nothing is left out.
+
+    Texts of a large group that are close but not similar meet in many buckets.  What is left after
+    the first turn is therefore dealt anew by longer bands, where such texts hardly meet.
     """
-    spark, found, checked = members.sparkSession, [], []
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-        members = staged(members.join(sizes, "bucket"), "buckets")
+    spark = members.sparkSession
+    joined = spark.createDataFrame([], "id long, component long")
+    for turn in itertools.count():
+        members = members.join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
+        members = staged(members.join(mixed.select("bucket", "n"), "bucket"), "buckets")
         if members.isEmpty():
-            break
+            return joined
+        if turn == 1:
+            left = elements.join(members.select("id").distinct(), "id").select("id", "elements")
+            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # long work on short rows
+            members = staged(left.repartition(tasks, "id").mapInArrow(_sharper_bands, "bucket long, id long"), "sharper-bands")
+            continue
         common = members.groupBy("id").agg(F.sum("n").alias("common"))
-        ranked = members.join(common, "id").groupBy("bucket").agg(F.max(F.struct("common", (-F.col("id")).alias("id")))["id"].alias("pivot"))
-        pairs = members.select("bucket", "id").join(ranked.select("bucket", (-F.col("pivot")).alias("pivot")), "bucket").filter("id <> pivot")
-        pairs = staged(pairs, "pairs")
+        shares = members.groupBy("bucket", "component").agg(F.count("*").alias("share"))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("share", F.desc("common"), "id"))
+        ranked = staged(members.join(common, "id").join(shares, ["bucket", "component"]).select("bucket", "id", "component", place.alias("place")), "ranked")
+        few = 1 << turn
+        pivots = ranked.filter(F.col("place") <= few).select("bucket", F.col("id").alias("pivot"), F.col("component").alias("other"), F.col("place").alias("before"))
+        pairs = staged(ranked.join(pivots, "bucket").filter("place > before and component <> other").select("bucket", "id", "pivot"), "pairs")
         right = elements.select(F.col("id").alias("pivot"), F.col("elements").alias("pivot_elements"))
         compared = pairs.select("id", "pivot").distinct().join(elements, "id").join(right, "pivot")
         links = staged(compared.mapInArrow(_compare, "id long, pivot long, similarity double").filter(F.col("similarity") >= similarity).select("id", "pivot"), "similar")
-        found.append(links)
-        members = pairs.join(links, ["id", "pivot"], "left_anti").select("bucket", "id")
-    out = spark.createDataFrame([], "a long, b long")
-    for links in found:
-        out = out.unionByName(links.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-    return out
+        joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links.select(F.col("id").alias("a"), F.col("pivot").alias("b"))))
+        done = pairs.join(links, ["id", "pivot"]).select("bucket", "id").distinct()
+        members = ranked.filter(F.col("place") > few).join(done, ["bucket", "id"], "left_anti").select("bucket", "id")
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -165,7 +197,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     wanted = buckets.select("id").distinct()
     sources = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id")
     elements = staged(sources.mapInArrow(_shingle_sets, "id long, elements binary").dropDuplicates(["id"]), "shingles")
-    joined = components(linked_texts(buckets, elements, similarity))
+    joined = joined_texts(buckets, elements, similarity)
     classes = texts.select("k1", "k2", "id").join(joined, "id", "left").select("k1", "k2", F.coalesce("component", "id").alias("class"))
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id"))
     return sketches.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"], "left").select("doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))
