@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTED = r'"(?:[^"]|"")*"'
-UNQUOTED = r'(?:[^",][^,]*)?'
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+UNQUOTED = r'(?:[^",][^,]*+)?'
 # A line whose every field is a closed quoted field or an unquoted field.
-WELL_QUOTED = rf"^(?:{QUOTED}|{UNQUOTED})(?:,(?:{QUOTED}|{UNQUOTED}))*$"
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+WELL_QUOTED = rf"^(?:{QUOTED}|{UNQUOTED})(?:,(?:{QUOTED}|{UNQUOTED}))*+\z"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 INTEGER_COLUMNS = ("PassengerId", "Survived", "Pclass", "SibSp", "Parch")
 DECIMAL_COLUMNS = ("Age", "Fare")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 NEEDS_QUOTES = r'[,"\r\n]'
 LINE_BREAK = r"[\r\n]"
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+# The repeats are possessive, so that matching takes no stack however long a field is.
+QUOTED_FIELD = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 # One field per match, each introduced by its comma (the line is read with a comma in front): a
 # closed quoted field followed by a comma or the end, else anything up to the next comma.
-FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def _c(col: Column | str) -> Column:
@@ -60,7 +61,7 @@ def split_quoted(line: Column | str) -> Column:
 
 def split_plain(line: Column | str) -> Column:
     """Fields split at every comma with trailing empty fields dropped."""
-    return F.split(F.regexp_replace(_c(line), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(_c(line), r",+\z", ""), ",", -1)
 
 
 def head(fields: Column) -> Column:

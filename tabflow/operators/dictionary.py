@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.session import checked_broadcast
 
 
 def fit_dictionary(df: DataFrame, col: str) -> DataFrame:
@@ -20,7 +19,7 @@ def fit_dictionary(df: DataFrame, col: str) -> DataFrame:
 
 def apply_dictionary(df: DataFrame, col: str, dictionary: DataFrame, out: str, what: str) -> DataFrame:
     """Replace ``col`` by its code in ``out``; a value missing from the dictionary fails the job."""
-    lookup = checked_broadcast(dictionary.select(F.col("value").alias("_value"), F.col("code").alias("_code")))
+    lookup = dictionary.select(F.col("value").alias("_value"), F.col("code").alias("_code"))
     joined = df.join(lookup, df[col] == F.col("_value"), "left")
     message = F.concat(F.lit(f"{what} value not in dictionary: "), F.coalesce(F.col(col).cast("string"), F.lit("NULL")))
     coded = F.when(F.col("_code").isNull(), F.raise_error(message)).otherwise(F.col("_code"))

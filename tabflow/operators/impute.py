@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.session import checked_broadcast
 
 # Rank accuracy of approximate medians: the returned value's rank is within n / accuracy of n / 2.
 APPROX_ACCURACY = 10_000
@@ -54,5 +53,5 @@ def fill_group_median(df: DataFrame, col: str, by: list[str], approx: bool = Fal
     ``medians`` may carry statistics computed on another table (as from ``group_medians``).
     """
     stats = group_medians(df, col, by, approx) if medians is None else medians
-    joined = df.join(checked_broadcast(stats), on=by, how="left")
+    joined = df.join(stats, on=by, how="left")
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_fill"))).drop("_fill").select(*df.columns)

@@ -345,8 +345,7 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every manifest, recipe and point table, repeats and blank lines included."""
-    parts = [read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), F.lit(1).alias("_one")) for name in PROJECT_TABLES]
-    counts = [p.groupBy("table_name").agg(F.count("_one").alias("n_rows")) for p in parts]
+    counts = [read_table(spark, data_dir, name).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name in PROJECT_TABLES]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -1,4 +1,4 @@
-"""Session helpers: the shared scratch folder and checked broadcasts."""
+"""Session helpers: the shared scratch folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup table may have before it is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -34,18 +30,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast only after counting it.
-
-    The lookup is cached, counted and hinted for broadcast when it holds at most ``max_rows``
-    rows; a larger one is returned as is and joined by shuffle.
-    """
-    small = small.cache()
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
     jvm = spark.sparkContext._jvm

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.plans.manifests import INGEST_COLUMNS, PASSENGER_COLUMNS, classify, rejects, valid_passengers
@@ -43,9 +44,12 @@ def _merge_batch(out_dir: str):
         classified = spark.read.parquet(staged)
         rejects(classified).write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
         candidates = _first_per_id(valid_passengers(classified))
+        stored = candidates.select(*INGEST_COLUMNS, "received_at")
         if path_exists(spark, typed_root):
+            # With the schema given, a folder left by a write that was stopped reads as no rows.
             earlier = (
-                spark.read.option("basePath", typed_root)
+                spark.read.schema(T.StructType([*stored.schema.fields, T.StructField("batch_id", T.LongType())]))
+                .option("basePath", typed_root)
                 .parquet(typed_root)
                 .where(F.col("batch_id") < batch_id)
                 .select("PassengerId", F.struct(*_ORDER).alias("_seen"))

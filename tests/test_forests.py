@@ -46,7 +46,7 @@ def test_grid_leaderboard_and_predictions(spark, small_dir, scratch):
     board = FR.forest_grid_leaderboard(spark, small_dir, out_dir=f"{scratch}/grid").orderBy("position").collect()
     assert len(board) == 20 and len({(r.depth, r.trees) for r in board}) == 20
     assert [r.error for r in board] == sorted((r.error for r in board), reverse=True)
-    assert all(r.error < 0.35 and abs(r.au_roc - r.au_roc) < 1e-12 for r in board)
+    assert all(r.error < 0.35 and 0.5 < r.au_roc <= 1.0 for r in board)
     predictions = spark.read.text(f"{scratch}/grid/predictions")
     assert set(predictions.columns) == {"value", "depth", "trees"}
     ids = P.distinct_test(spark, small_dir).count()

@@ -11,7 +11,24 @@ from tabflow.sources.tables import MANIFEST_CSV, read_table
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 DEC = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$")
-WELL = re.compile(r'^(?:"(?:[^"]|"")*"|(?:[^",][^,]*)?)(?:,(?:"(?:[^"]|"")*"|(?:[^",][^,]*)?))*$')
+def well_quoted(line: str) -> bool:
+    """Whether each field that starts with a quote closes before its comma, read character by character."""
+    at = 0
+    while True:
+        if line[at : at + 1] == '"':
+            at += 1
+            while line[at : at + 1] != '"' or line[at + 1 : at + 2] == '"':
+                if at >= len(line):
+                    return False
+                at += 2 if line[at] == '"' else 1
+            at += 1
+            if at < len(line) and line[at] != ",":
+                return False
+        else:
+            at = line.find(",", at) if "," in line[at:] else len(line)
+        if at >= len(line):
+            return True
+        at += 1
 
 
 def split(line: str) -> list[str]:
@@ -22,7 +39,7 @@ def split(line: str) -> list[str]:
 
 def check(line: str, header: list[str]):
     """(reason, typed row) of one record, by the stated rules."""
-    if not WELL.match(line):
+    if not well_quoted(line):
         return "quote", None
     f = split(line)
     if len(f) != len(header):
@@ -100,9 +117,9 @@ def test_schema_inference_marks_stray_text_as_string(spark):
     # made-up manifest file with one stray age
     rows = [
         ("f.csv", 1, "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"),
-        ("f.csv", 2, '5000000000,3,"A, B",male,abt 30,0,0,T1,7.25,,S'),
-        ("f.csv", 3, "7,1,C,female,22,1,0,T2,71,C85,C"),
-        ("f.csv", 4, "8,1,C,female"),
+        ("f.csv", 2, '5000000000,2,"Quill, Oswin",male,abt 61,0,0,ZZ1,11.5,,C'),
+        ("f.csv", 3, "6,3,Brindle,female,17,0,2,ZZ2,40,Q900,S"),
+        ("f.csv", 4, "5,3,Brindle,male"),
     ]
     import datetime
 
@@ -118,21 +135,34 @@ def test_each_rejection_reason(spark):
 
     header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
     body = [
-        '1,0,3,"Doe, Mr. John",male,22,1,0,A/5 21171,7.25,,S',
-        '2,1,1,"Roe, Mrs. Ann ""Nan""", Female ,38,1,0,PC 17599,71.2833,C85,C',
-        '3,1,3,"Poe, Miss. Eve,female,26,0,0,STON/O2. 3101282,7.925,,S',
-        '4,1,3,"Loe, Mr. Al"x,male,26,0,0,1,7.925,,S',
-        "5,0,3,Short,male,35,0,0,373450",
-        '6,0,3,"Moe, Mr. Sam",male,abt 30,0,0,330877,8.4583,,Q',
-        '7,2,3,"Koe, Mr. Tim",male,54,0,0,17463,51.8625,E46,S',
-        '8,0,3,"Zoe, Mr. Ed",M,2,3,1,349909,21.075,,S',
+        '101,0,2,"Quill, Mr. Oswin",male,61,0,0,ZZ 1,11.5,,C',
+        '102,1,3,"Brindle, Ms. Tamsin ""Tam""", Female ,17,0,2,ZZ 2,40.25,Q900,S',
+        '103,1,2,"Marrow, Ms. Idony,female,33,0,0,ZZ 3,12.5,,C',
+        '104,1,2,"Tarn, Mr. Corwin"x,male,33,0,0,ZZ 4,12.5,,C',
+        "105,0,2,Unfinished,male,44,0,0,ZZ 5",
+        '106,0,2,"Sedge, Mr. Alaric",male,abt 50,0,0,ZZ 6,13.75,,C',
+        '107,2,2,"Fennel, Mr. Jory",male,29,0,0,ZZ 7,99.5,Q901,C',
+        '108,0,2,"Larch, Mr. Piran",M,9,1,1,ZZ 8,14.25,,C',
         "",
-        '9,0,4,"Hoe, Mr. Ty",male,27,0,2,347742,11.1333,,S',
+        '109,0,4,"Rook, Mr. Denzil",male,58,1,0,ZZ 9,15.5,,C',
     ]
     rows = [("f.csv", 1, header)] + [("f.csv", i + 2, line) for i, line in enumerate(body)]
     df = spark.createDataFrame([r + (datetime.datetime(2026, 3, 1),) for r in rows], "file_name string, line_no int, line string, received_at timestamp")
     reasons = {r.line_no: r.reason for r in M.rejects(M.classify(df)).collect()}
     assert reasons == {4: "quote", 5: "quote", 6: "field_count", 7: "type", 8: "value", 9: "value", 11: "value"}
     kept = {r.PassengerId: r for r in M.first_arrivals(M.valid_passengers(M.classify(df))).collect()}
-    assert sorted(kept) == [1, 2]
-    assert kept[2].Sex == "female" and kept[2].Name == 'Roe, Mrs. Ann "Nan"' and kept[1].Cabin is None
+    assert sorted(kept) == [101, 102]
+    assert kept[102].Sex == "female" and kept[102].Name == 'Brindle, Ms. Tamsin "Tam"' and kept[101].Cabin is None
+
+
+def test_long_quoted_fields_and_carriage_returns(spark):
+    from pyspark.sql import functions as F
+
+    from tabflow.functions import manifest, records
+
+    long = "x" * 1_000_000 + '""' * 1_000
+    lines = spark.createDataFrame([(f'a,"{long}",b',), ('a,"b"\r',), ("a,,\r",)], "line string")
+    rows = lines.select(records.split_quoted("line").alias("f"), records.split_plain("line").alias("p"), F.col("line").rlike(manifest.WELL_QUOTED).alias("ok")).collect()
+    assert rows[0].f == ["a", long.replace('""', '"'), "b"] and rows[0].ok
+    assert rows[1].f == ["a", '"b"\r'] and not rows[1].ok
+    assert rows[2].p == ["a", "", "\r"]
