@@ -26,9 +26,9 @@ SIZE = 64
 BANDS = 16
 SIMILARITY = 0.8
 # Signature and band length for texts that are still to be compared after the first turn.  At a
-# similarity of 0.8 all but 1 in 100,000 pairs share one of these 102 bands.
-SHARP_SIZE = 1024
-SHARP_ROWS = 10
+# similarity of 0.8 all but 2 in a million pairs share one of these 292 bands; at 0.6 one in five does.
+SHARP_SIZE = 4096
+SHARP_ROWS = 14
 _NEXT = np.uint64(0xA0761D6478BD642F)
 
 
