@@ -111,8 +111,9 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(t).tobytes() for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], ["id", "elements"])
+        sets = [shingle_set(t) for t in batch["text"].to_pylist()]
+        columns = [pa.array([x.size for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "size", "elements"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +158,9 @@ def joined_texts(members: DataFrame, elements: DataFrame, similarity: float) ->
     joined = spark.createDataFrame([], "id long, component long")
     for turn in itertools.count():
         members = members.join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
+        ends = F.min("component").alias("low"), F.max("component").alias("high")
+        mixed = members.groupBy("bucket").agg(*ends, F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")).filter("low < high")
+        mixed = mixed.dropDuplicates(["low", "high", "n", "ids"])  # buckets of the same texts ask for the same comparisons
         members = staged(members.join(mixed.select("bucket", "n"), "bucket"), "buckets")
         if members.isEmpty():
             return joined
@@ -166,13 +169,15 @@ def joined_texts(members: DataFrame, elements: DataFrame, similarity: float) ->
             tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # long work on short rows
             members = staged(left.repartition(tasks, "id").mapInArrow(_sharper_bands, "bucket long, id long"), "sharper-bands")
             continue
-        common = members.groupBy("id").agg(F.sum("n").alias("common"))
+        common = members.groupBy("id").agg(F.sum("n").alias("common")).join(elements.select("id", "size"), "id")
         shares = members.groupBy("bucket", "component").agg(F.count("*").alias("share"))
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("share", F.desc("common"), "id"))
-        ranked = staged(members.join(common, "id").join(shares, ["bucket", "component"]).select("bucket", "id", "component", place.alias("place")), "ranked")
+        ranked = staged(members.join(common, "id").join(shares, ["bucket", "component"]).select("bucket", "id", "size", "component", place.alias("place")), "ranked")
         few = 1 << turn
-        pivots = ranked.filter(F.col("place") <= few).select("bucket", F.col("id").alias("pivot"), F.col("component").alias("other"), F.col("place").alias("before"))
-        pairs = staged(ranked.join(pivots, "bucket").filter("place > before and component <> other").select("bucket", "id", "pivot"), "pairs")
+        pivots = ranked.filter(F.col("place") <= few).select("bucket", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"), F.col("component").alias("other"), F.col("place").alias("before"))
+        # No two sets are more similar than the smaller is to the larger in size; the margin is for rounding.
+        alike = F.least("size", "pivot_size") >= F.greatest("size", "pivot_size") * similarity - 1e-6
+        pairs = staged(ranked.join(pivots, "bucket").filter(F.expr("place > before and component <> other") & alike).select("bucket", "id", "pivot"), "pairs")
         right = elements.select(F.col("id").alias("pivot"), F.col("elements").alias("pivot_elements"))
         compared = pairs.select("id", "pivot").distinct().join(elements, "id").join(right, "pivot")
         links = staged(compared.mapInArrow(_compare, "id long, pivot long, similarity double").filter(F.col("similarity") >= similarity).select("id", "pivot"), "similar")
@@ -196,7 +201,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     buckets = staged(members.join(members.groupBy("bucket").count().filter("count > 1"), "bucket").select("bucket", "id"), "buckets")
     wanted = buckets.select("id").distinct()
     sources = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id")
-    elements = staged(sources.mapInArrow(_shingle_sets, "id long, elements binary").dropDuplicates(["id"]), "shingles")
+    elements = staged(sources.mapInArrow(_shingle_sets, "id long, size long, elements binary").dropDuplicates(["id"]), "shingles")
     joined = joined_texts(buckets, elements, similarity)
     classes = texts.select("k1", "k2", "id").join(joined, "id", "left").select("k1", "k2", F.coalesce("component", "id").alias("class"))
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id"))
