@@ -57,6 +57,16 @@ def test_near_copies(docs, empty):
     assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == [0, 3, 4, 5, 6, 7, 8, 10]
 
 
+def test_near_copies_at_the_exact_threshold(spark):
+    """A text and a longer one that holds it: 40 of 50 shingles are similar enough, 40 of 51 are not."""
+    rows = []
+    for k in range(10):
+        text = [f"w{k}x{i}" for i in range(55)]
+        rows += [(10 * k, " ".join(text[:44])), (10 * k + 1, " ".join(text[: 54 + k % 2]))]
+    found = {r.doc_id: r.class_id for r in near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {10 * k + j: 10 * k + (j if k % 2 else 0) for k in range(10) for j in (0, 1)}
+
+
 def test_signature_agreement_is_the_weighted_similarity():
     agree, true = [], None
     for seed in range(30):
