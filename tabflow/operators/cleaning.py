@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.encode import SEX_CODES_CLEAN, encode_strict
 from tabflow.operators.dictionary import apply_dictionary, fit_dictionary
-from tabflow.operators.impute import fill_group_median, group_medians
+from tabflow.operators.impute import fill_group_median, group_medians, mode
 
 CLEAN_FEATURES = ["Pclass", "Age", "SibSp", "Parch", "Fare", "Embarked", "Gender"]
 
@@ -34,8 +34,8 @@ class CleaningStats:
 def own_stats(df: DataFrame) -> CleaningStats:
     """Statistics of ``df`` itself (distinct passengers expected)."""
     return CleaningStats(
-        port_fill=df.agg(F.mode("Embarked", True)).scalar(),
-        age_fill=df.agg(F.median("Age")).scalar(),
+        port_fill=mode(df, "Embarked").scalar(),
+        age_fill=group_medians(df, "Age", []).scalar(),
         fare_medians=group_medians(df, "Fare", ["Pclass"]),
     )
 

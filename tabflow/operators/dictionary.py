@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.operators.ordering import with_position
 
 
 def fit_dictionary(df: DataFrame, col: str) -> DataFrame:
     """``(value, code)`` for each distinct non-null value, coded from 0 in code-point order.
 
-    The distinct step shrinks the input to the dictionary before the single ordered window
-    numbers it, so only the dictionary (not the table) passes through one task.
+    The distinct values are range-sorted and numbered by partition offsets, so a dictionary of any
+    size is numbered in parallel.
     """
     values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct()
-    return values.withColumn("code", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
+    return with_position(values, [F.col("value")]).select("value", (F.col("position") - 1).cast("int").alias("code"))
 
 
 def apply_dictionary(df: DataFrame, col: str, dictionary: DataFrame, out: str, what: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """Missing-value imputation from a table's own statistics.
 
 Whole-table statistics are evaluated as scalar subqueries (one value, computed once and
-shipped to every task).  Per-group statistics are aggregated once per group and joined back;
-the lookup is broadcast only after its size is checked.  Present values are never changed.
+shipped to every task).  Per-group statistics are aggregated once per group and joined back.
+Modes and medians are taken from the counts of distinct values, which are combined before the
+shuffle and can spill, so a column or group of any size fits.  Present values are never changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 # Rank accuracy of approximate medians: the returned value's rank is within n / accuracy of n / 2.
 APPROX_ACCURACY = 10_000
 
@@ -19,14 +19,20 @@ def _fill(df: DataFrame, col: str, value: Column) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), value))
 
 
+def mode(df: DataFrame, col: str) -> DataFrame:
+    """One row with the most common non-null value as ``value``; a tie goes to the lowest value."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count("*").alias("n"))
+    return counts.agg(F.min(F.struct(-F.col("n"), "value")).getField("value").alias("value"))
+
+
 def fill_mode(df: DataFrame, col: str) -> DataFrame:
     """Fill nulls with the most common non-null value; a tie goes to the lowest value."""
-    return _fill(df, col, df.agg(F.mode(col, True)).scalar())
+    return _fill(df, col, mode(df, col).scalar())
 
 
 def fill_median(df: DataFrame, col: str) -> DataFrame:
     """Fill nulls with the exact median (the mean of the two middle values for an even count)."""
-    return _fill(df, col, df.agg(F.median(col)).scalar())
+    return _fill(df, col, group_medians(df, col, []).scalar())
 
 
 def fill_mean(df: DataFrame, col: str) -> DataFrame:
@@ -40,16 +46,23 @@ def fill_constant(df: DataFrame, values: dict[str, float]) -> DataFrame:
 
 
 def group_medians(df: DataFrame, col: str, by: list[str], approx: bool = False) -> DataFrame:
-    """One row per group with its median of ``col`` (null for a group without values)."""
-    median = F.percentile_approx(col, 0.5, APPROX_ACCURACY) if approx else F.median(col)
-    return df.groupBy(*by).agg(median.alias("_fill"))
+    """The median of ``col`` as ``_fill``, one row per group that has values; without ``by``, one row for all."""
+    if approx:
+        return df.groupBy(*by).agg(F.percentile_approx(col, 0.5, APPROX_ACCURACY).alias("_fill"))
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_value")).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*by)
+    upto = F.sum("_n").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select(*by, "_value", "_n", upto.alias("_upto"), F.sum("_n").over(group).alias("_all"))
+    # The one or two values that hold the middle ranks.
+    middle = ranked.where((F.col("_upto") * 2 >= F.col("_all")) & ((F.col("_upto") - F.col("_n")) * 2 <= F.col("_all")))
+    return middle.groupBy(*by).agg(F.avg("_value").alias("_fill"))
 
 
 def fill_group_median(df: DataFrame, col: str, by: list[str], approx: bool = False, medians: DataFrame | None = None) -> DataFrame:
     """Fill nulls with the median of the row's group.
 
-    Exact medians keep each group's distinct values in memory; ``approx=True`` uses a bounded
-    quantile sketch whose answer is an element of the group with rank within 1/10000 of the middle.
+    ``approx=True`` uses a bounded quantile sketch whose answer is an element of the group with
+    rank within 1/10000 of the middle.
     ``medians`` may carry statistics computed on another table (as from ``group_medians``).
     """
     stats = group_medians(df, col, by, approx) if medians is None else medians

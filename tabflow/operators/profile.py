@@ -46,6 +46,14 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
+def describe_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``(column, n, mean, stddev, min, max)`` of text columns: lowest and highest value by code point, no mean."""
+    wide = df.agg(*(F.struct(F.count(c).alias("n"), F.min(c).alias("min"), F.max(c).alias("max")).alias(f"s{i}") for i, c in enumerate(cols)))
+    none = F.lit(None).cast("double")
+    rows = [F.struct(F.lit(c).alias("column"), f"s{i}.n", none.alias("mean"), none.alias("stddev"), f"s{i}.min", f"s{i}.max") for i, c in enumerate(cols)]
+    return wide.select(F.inline(F.array(*rows)))
+
+
 def long_values(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
     """``(keep..., attribute, value)``: one row per input row and column, the value as text."""
     keep = keep or []

@@ -122,7 +122,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     """Inferred type per layout and header column over records with the header's field count.
 
     A column is ``int`` when every non-empty value is a 32-bit integer, else ``bigint`` for 64-bit
-    integers, else ``double`` for decimal numbers, else ``string`` (also when it has no value).
+    integers, else ``double`` for decimal numbers, else ``string`` (also when it has no value, as in
+    files that hold only a header).
     """
     rec = records(lines).where(F.size("fields") == F.size("header"))
     cells = rec.select("layout", F.posexplode(F.arrays_zip(F.col("header").alias("column"), F.col("fields").alias("value"))).alias("pos", "cell"))
@@ -142,4 +143,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         .when(F.col("all_double"), F.lit("double"))
         .otherwise(F.lit("string"))
     )
-    return flags.select("layout", "position", "column", kind.alias("type"))
+    names = headers(lines).select("layout", F.posexplode("header").alias("pos", "column")).distinct()
+    columns = names.select("layout", (F.col("pos") + 1).cast("int").alias("position"), "column")
+    types = flags.select("layout", "position", "column", kind.alias("type"))
+    return columns.join(types, ["layout", "position", "column"], "left").select("layout", "position", "column", F.coalesce("type", F.lit("string")).alias("type"))

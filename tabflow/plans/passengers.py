@@ -280,6 +280,20 @@ DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
 )
 
 
+TEXT_COLUMNS = ["Name", "Sex", "Ticket", "Cabin", "Embarked"]
+
+
+def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, lowest and highest value of the text columns, such as the cabin."""
+    return profile.describe_text(train_table(spark, data_dir), TEXT_COLUMNS)
+
+
+DESCRIBE_TEXT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS n, CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS stddev, min({c}) AS min, max({c}) AS max FROM manifest_train"
+    for c in TEXT_COLUMNS
+)
+
+
 def embarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per port, missing ports as their own group."""
     return train_table(spark, data_dir).groupBy("Embarked").agg(F.count(F.lit(1)).alias("n"))

@@ -42,7 +42,7 @@ def prepare_forest(spark: SparkSession, train: DataFrame, model_dir: str, seed:
     fit_gini(cleaned, seed).write().overwrite().save(f"{model_dir}/forest")
     dictionary.write.mode("overwrite").parquet(f"{model_dir}/port_dictionary")
     group_medians(train, "Fare", ["Pclass"]).write.mode("overwrite").parquet(f"{model_dir}/fare_medians")
-    train.agg(F.mode("Embarked", True).alias("port_fill"), F.median("Age").alias("age_fill")).write.mode("overwrite").parquet(f"{model_dir}/fills")
+    train.sparkSession.range(1).select(stats.port_fill.alias("port_fill"), stats.age_fill.alias("age_fill")).write.mode("overwrite").parquet(f"{model_dir}/fills")
 
 
 def load_forest(spark: SparkSession, model_dir: str) -> tuple[RandomForestClassificationModel, DataFrame, CleaningStats]:

@@ -127,6 +127,8 @@ def test_schema_inference_marks_stray_text_as_string(spark):
     types = {r.column: r.type for r in M.infer_schema(df).collect()}
     assert types["PassengerId"] == "bigint" and types["Age"] == "string" and types["Fare"] == "double"
     assert types["Pclass"] == "int" and types["Cabin"] == "string"
+    header_only = M.infer_schema(df.where("line_no = 1")).collect()
+    assert len(header_only) == 11 and {r.type for r in header_only} == {"string"}
 
 
 def test_each_rejection_reason(spark):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tabflow.functions.encode import SEX_CODES_GRID, encode_strict, encode_with_default, PORT_CODES_DEFAULT
 from tabflow.operators import metrics
 from tabflow.operators.dictionary import apply_dictionary, fit_dictionary
-from tabflow.operators.impute import fill_group_median, fill_median, fill_mode
+from tabflow.operators.impute import fill_group_median, fill_median, fill_mode, group_medians, mode
 from tabflow.operators.ordering import with_position
-from tabflow.operators.profile import describe_numeric
+from tabflow.operators.profile import describe_numeric, describe_text
 from tabflow.operators.split import replicate, weighted_split
 from tabflow.plans import passengers as P
 from tests.compare import assert_same
@@ -211,3 +211,19 @@ def test_one_hot_key_holding_a_third_of_rows(spark):
     assert distinct.count() == 601
     filled = fill_group_median(distinct, "Fare", ["Pclass"])
     assert filled.where("PassengerId = 1").first().Fare is not None
+
+
+def test_text_columns_are_described_by_code_point(spark):
+    df = spark.createDataFrame([("b",), ("B",), ("10",), (None,)], "x string")
+    assert [tuple(r) for r in describe_text(df, ["x"]).collect()] == [("x", 3, None, None, "10", "b")]
+    assert [tuple(r) for r in describe_text(df.where("false"), ["x"]).collect()] == [("x", 0, None, None, None, None)]
+
+
+def test_statistics_from_value_counts_equal_built_in_ones(spark):
+    df = spark.range(1, 200).selectExpr("id % 4 as g", "if(id % 7 = 0, null, cast(pow(id % 23, 2) / 3 as double)) as x")
+    expected = {r.g: r.m for r in df.groupBy("g").agg(F.median("x").alias("m")).collect()}
+    assert {r.g: r._fill for r in group_medians(df, "x", ["g"]).collect()} == expected
+    assert group_medians(df, "x", []).first()[0] == df.agg(F.median("x")).first()[0]
+    assert mode(df, "x").first()[0] == df.agg(F.mode("x", True)).first()[0]
+    nothing = df.where("x is null")
+    assert mode(nothing, "x").first()[0] is None and group_medians(nothing, "x", []).first()[0] is None
