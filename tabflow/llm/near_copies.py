@@ -145,9 +145,10 @@ def joined_texts(members: DataFrame, elements: DataFrame, similarity: float) ->
     """Components (``id``, ``component``) of similar texts, given ``(bucket, id)`` and the ids' shingle sets.
 
     In each bucket all members are compared with one of them, at first the one that shares most
-    buckets with others.  Those that are similar to it are done there, and so is the one itself; the
-    rest form the bucket of the next turn, in which twice as many are compared with all.  Texts that other buckets have joined already need no
-    comparison, so a bucket whose members all belong together is done, and the next one to compare
+    buckets with others.  That one is done there; the rest form the bucket of the next turn, in which
+    twice as many are compared with all.  Those that were similar to it stay too, as a text that is
+    not may still be similar to them.  Texts that are joined already need no
+    comparison, so a bucket whose members all belong together is done, and the next ones to compare
     are taken from the smallest components.  So a group of n near-copies costs about n comparisons, not
     n squared, and nothing is left out.
 
@@ -182,8 +183,7 @@ def joined_texts(members: DataFrame, elements: DataFrame, similarity: float) ->
         compared = pairs.select("id", "pivot").distinct().join(elements, "id").join(right, "pivot")
         links = staged(compared.mapInArrow(_compare, "id long, pivot long, similarity double").filter(F.col("similarity") >= similarity).select("id", "pivot"), "similar")
         joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links.select(F.col("id").alias("a"), F.col("pivot").alias("b"))))
-        done = pairs.join(links, ["id", "pivot"]).select("bucket", "id").distinct()
-        members = ranked.filter(F.col("place") > few).join(done, ["bucket", "id"], "left_anti").select("bucket", "id")
+        members = ranked.filter(F.col("place") > few).select("bucket", "id")
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -67,6 +67,15 @@ def test_near_copies_at_the_exact_threshold(spark):
     assert found == {10 * k + j: 10 * k + (j if k % 2 else 0) for k in range(10) for j in (0, 1)}
 
 
+def test_near_copies_join_through_a_copy_of_the_first(spark):
+    """The second text is similar to the first and the third, which are not similar to each other."""
+    sets = [np.arange(k, k + 200, dtype=np.uint32) for k in (0, 18, 36)]
+    elements = spark.createDataFrame([(i, x.size, bytearray(x.tobytes())) for i, x in enumerate(sets)], "id long, size long, elements binary")
+    members = spark.createDataFrame([(7, i) for i in range(3)], "bucket long, id long")
+    found = near_copies.joined_texts(members, elements, 0.8).collect()
+    assert {r.id: r.component for r in found} == {0: 0, 1: 0, 2: 0}
+
+
 def test_signature_agreement_is_the_weighted_similarity():
     agree, true = [], None
     for seed in range(30):
