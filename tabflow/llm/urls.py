@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.staging import staged
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BUCKETS = 1 << 16
 LONGEST_WORD = 24
@@ -97,24 +99,28 @@ def _token_rows(batch: pa.RecordBatch, model: UrlModel) -> tuple[np.ndarray, np.
     return np.array(row, np.int64), np.array(bucket, np.int64)
 
 
-def page_words(pages: DataFrame, most: int = 50_000) -> dict[str, int]:
-    """Counts of the ``most`` frequent words of the pages' visible text, counted over all pages."""
+def page_words(pages: DataFrame, hosts: DataFrame) -> tuple[dict[str, int], int]:
+    """Counts of those words of the pages' visible text that occur in a name of ``hosts``, and the count of all words."""
     text = F.lower(F.regexp_replace("html", r"<[^>]*+>", " "))
     words = pages.select(F.explode(F.split(text, r"[^a-z]+")).alias("word")).filter(F.length("word").between(1, LONGEST_WORD))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return {r["word"]: r["count"] for r in top.collect()}
+    counts = staged(words.groupBy("word").count(), "page-words")
+    names = hosts.select(F.explode(F.split(F.regexp_extract("host", r"(?s)^(.*)\.", 1), r"[^a-z]+")).alias("name")).filter("name <> ''").distinct()
+    starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at"))
+    parts = starts.select(F.explode(F.expr(f"transform(sequence(1, least({LONGEST_WORD}, length(name) - at + 1)), n -> substring(name, at, n))")).alias("word"))
+    found = counts.join(parts.distinct(), "word")
+    return {r["word"]: r["count"] for r in found.collect()}, counts.agg(F.sum("count")).first()[0] or 1
 
 
-def fit_urls(pages: DataFrame, ruled: DataFrame) -> UrlModel:
-    """Fit on ``pages`` (html) and on ``ruled`` urls (host, path, verdict), all of them.
+def fit_urls(pages: DataFrame, urls: DataFrame) -> UrlModel:
+    """Fit on ``pages`` (html) and on all ``urls`` (host, path, verdict) that have a verdict.
 
-    With no url allowed or none blocked, the model gives the other verdict to all.
+    The model can split the hosts of all ``urls``.  With no url allowed or none blocked, it gives the
+    other verdict to all.
     """
-    counts = page_words(pages)
-    total = sum(counts.values()) or 1
+    counts, total = page_words(pages, urls.select("host"))
     words = {w: math.log(n / total) for w, n in counts.items()}
     splitter = UrlModel(words, -math.log(total), np.zeros(0), 0.0)
-    shared = pages.sparkSession.sparkContext.broadcast(splitter)  # at most 50,000 words
+    shared = pages.sparkSession.sparkContext.broadcast(splitter)  # only words that occur in a host
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = np.zeros((2, BUCKETS + 1), np.int64)  # the last place counts urls
@@ -126,7 +132,7 @@ def fit_urls(pages: DataFrame, ruled: DataFrame) -> UrlModel:
         used = np.flatnonzero(tallies.any(axis=0))
         yield pa.RecordBatch.from_pydict({"bucket": used, "allow": tallies[0, used], "block": tallies[1, used]})
 
-    sums = ruled.select("host", "path", "verdict").mapInArrow(count, "bucket long, allow long, block long")
+    sums = urls.filter("verdict is not null").select("host", "path", "verdict").mapInArrow(count, "bucket long, allow long, block long")
     sums = sums.groupBy("bucket").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
     tallies = np.zeros((2, BUCKETS + 1))
     for r in sums.collect():  # at most BUCKETS + 1 rows
@@ -150,7 +156,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     parts = parts.withColumn("rule", fitting_rule(host, path, rules))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.create_map().cast("map<string,string>")
     parts = parts.withColumn("verdict", verdicts[F.col("rule")])
-    shared = pages.sparkSession.sparkContext.broadcast(fit_urls(pages, parts.filter("rule is not null")))
+    shared = pages.sparkSession.sparkContext.broadcast(fit_urls(pages, parts))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

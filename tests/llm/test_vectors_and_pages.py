@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import itertools
 
 import numpy as np
 import pytest
@@ -88,3 +89,11 @@ def test_url_parts_and_rules(spark):
 def test_names_are_split_into_words():
     model = urls.UrlModel({"news": -2.0, "daily": -2.5, "new": -2.0}, -5.0, np.zeros(0), 0.0)
     assert model.segment("dailynews") == ["daily", "news"]
+
+
+def test_rare_words_of_the_pages_split_names(spark):
+    """Each of 65,536 other words is more frequent than the two in the name."""
+    common = " ".join("".join(w) for w in itertools.product("abcdefghijklmnop", repeat=4))
+    pages = spark.createDataFrame([(common,), (common,), ("<p>zebra cross</p>",)], "html string")
+    model = urls.fit_urls(pages, spark.createDataFrame([("zebracross.com", "/", "allow")], "host string, path string, verdict string"))
+    assert model.segment("zebracross") == ["zebra", "cross"]
