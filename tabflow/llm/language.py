@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabflow.llm.staging import staged
 from tabflow.llm.text import grams, letters, row_slices, sums
 
 GRAM_SIZES = (2, 3, 4)
@@ -26,7 +27,7 @@ UNKNOWN = "und"
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots[i]`` has bit l set if an n-gram of language l falls there; ``chance[l]`` is l's false-positive rate."""
+    """``slots[l // 64, i]`` has bit l % 64 set if an n-gram of language l falls into slot i; ``chance[l]`` is l's false-positive rate."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -68,22 +69,26 @@ def fit_filter(labelled: DataFrame, rows_per_language: int = 2000, grams_per_lan
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(counts))
     if not languages:
-        return LanguageFilter((), np.zeros(SLOTS, np.uint64), np.zeros(0), 0)
-    if len(languages) > 64:
-        raise ValueError(f"one filter holds at most 64 languages; the labels have {len(languages)}")
+        return LanguageFilter((), np.zeros((1, SLOTS), np.uint64), np.zeros(0), 0)
     share = F.create_map(*(x for lang, n in counts.items() for x in (F.lit(lang), F.lit(rows_per_language / n))))
     chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
     by_gram = chosen.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rate = by_gram.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
     most = rate.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).filter(F.col("rate") >= shared * F.col("most"))
     ranked = most.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
-    # At most grams_per_language rows for each of at most 64 languages.
-    rows = ranked.filter(F.col("place") <= grams_per_language).select("lang", "gram").toPandas()
-    slots = np.zeros(SLOTS, np.uint8 if len(languages) <= 8 else np.uint64)
-    for bit, lang in enumerate(languages):
-        for at in _probes(rows.loc[rows["lang"] == lang, "gram"].to_numpy(np.int64).view(np.uint64)):
-            slots[at] |= slots.dtype.type(1 << bit)
-    filled = np.array([np.count_nonzero(slots & slots.dtype.type(1 << bit)) / SLOTS for bit in range(len(languages))])
+    ranked = ranked.filter(F.col("place") <= grams_per_language).select("lang", "gram")
+    if len(languages) > 64:
+        ranked = staged(ranked, "language-grams")
+    slots = np.zeros((-(-len(languages) // 64), SLOTS), np.uint8 if len(languages) <= 8 else np.uint64)
+    filled = np.zeros(len(languages))
+    for part, begin in zip(slots, range(0, len(languages), 64), strict=True):
+        own = languages[begin : begin + 64]
+        # At most grams_per_language rows for each of at most 64 languages.
+        rows = ranked.filter(F.col("lang").isin(*own)).toPandas()
+        for bit, lang in enumerate(own):
+            for at in _probes(rows.loc[rows["lang"] == lang, "gram"].to_numpy(np.int64).view(np.uint64)):
+                part[at] |= part.dtype.type(1 << bit)
+            filled[begin + bit] = np.count_nonzero(part & part.dtype.type(1 << bit)) / SLOTS
     return LanguageFilter(languages, slots, filled**PROBES, languages.index(max(languages, key=lambda x: (counts[x], x))))
 
 
@@ -99,10 +104,11 @@ def identify(texts: list[str | None], model: LanguageFilter) -> tuple[list[str],
         hits, total = np.zeros((len(model.languages), end - begin)), np.zeros(end - begin)
         for size in GRAM_SIZES:
             found, first = grams(codes, starts, size)
-            masks = np.bitwise_and.reduce([model.slots[at] for at in _probes(found)])
+            masks = [np.bitwise_and.reduce([part[at] for at in _probes(found)]) for part in model.slots]
             total += np.diff(first)
             for bit in range(len(model.languages)):
-                hits[bit] += sums((masks >> masks.dtype.type(bit)) & masks.dtype.type(1), first)
+                mask = masks[bit // 64]
+                hits[bit] += sums((mask >> mask.dtype.type(bit % 64)) & mask.dtype.type(1), first)
         some = sums(codes != 32, starts) > 0
         if not model.languages:
             names += [UNKNOWN] * (end - begin)
@@ -121,7 +127,7 @@ def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
     Columns of these names that ``docs`` already has are replaced; all rows are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # SLOTS slots of at most 8 bytes
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # SLOTS slots of at most 8 bytes for every 64 languages
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -138,6 +138,12 @@ def test_language_is_told_from_text_alone(spark, docs, empty):
     assert language.keep_known_languages(empty).count() == 0
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    tongues = {f"l{i:02}": " ".join(some_words(i, 40)) for i in range(70)}
+    model = language.fit_filter(spark.createDataFrame([(t, lang) for lang, t in tongues.items()], "text string, lang string"))
+    assert language.identify(list(tongues.values()), model)[0] == list(tongues)
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").filter("lang is not null")
