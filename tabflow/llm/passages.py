@@ -10,6 +10,7 @@ text, and the stretches are compared shingle by shingle.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ AGREE = 2
 MIN_WORDS = 50
 SIMILARITY = 0.8
 ROUND = 64  # stretches of first occurrences are widened to this many shingles, so that many readers share one
+PASSAGE = "doc_id long, first_doc_id long, begin_word int, end_word int, similarity double"
 _SEEDS = np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -107,47 +109,86 @@ def common_stretches(own: np.ndarray, other: np.ndarray, length: int, similarity
     return out
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """Passages of at least ``min_words`` words that an earlier document (by id) also holds.
+def _merged(pairs: DataFrame) -> DataFrame:
+    """One row for each pair of documents: the stretches that hold all its windows, its hashes and its last turn."""
+    ends = [f(c).alias(c) for f, c in ((F.min, "begin"), (F.max, "end"), (F.min, "b"), (F.max, "e"), (F.bit_or, "seeds"), (F.max, "turn"))]
+    return pairs.groupBy("doc_id", "first_doc_id").agg(*ends)
 
-    Returns ``doc_id``, ``first_doc_id``, ``begin_word`` and ``end_word`` (exclusive, counted in runs
-    of letters and digits) and ``similarity``, the share of the passage's five-word shingles found in
-    the first document.  A passage that several documents hold comes once for each but the first.
-    Repeats inside one document, null and short texts and rows without an id give no rows.
-    """
-    length = min_words - SHINGLE_WORDS + 1
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    found = docs.mapInArrow(_windows(length), "key long, doc_id long, seed byte, at int, before int, after int")
-    # A text has windows with many keys, so even a passage of every text gives one key a small part of
-    # the rows; the running frame holds one row at a time.
-    earliest = F.first(F.struct("doc_id", "at", "before", "after")).over(Window.partitionBy("key").orderBy("doc_id", "at"))
-    matches = found.withColumn("one", earliest).filter(F.col("doc_id") != F.col("one.doc_id"))
-    before, after = F.least("before", "one.before"), F.least("after", "one.after")
-    ends = [f(F.col(at) + x).cast("int").alias(name) for f, at, x, name in ((F.min, "at", -before, "begin"), (F.max, "at", after, "end"), (F.min, "one.at", -before, "b"), (F.max, "one.at", after, "e"))]
-    pairs = matches.groupBy("doc_id", F.col("one.doc_id").alias("first_doc_id")).agg(*ends, F.bit_or(F.expr("1 << seed")).alias("seeds"))
-    wide = [(F.floor(F.col("b") / ROUND) * ROUND).cast("int").alias("b"), (F.ceil(F.col("e") / ROUND) * ROUND).cast("int").alias("e")]
-    pairs = staged(pairs.filter(F.bit_count("seeds") >= AGREE).select("doc_id", "first_doc_id", "begin", "end", *wide), "passage-pairs")
-
-    wanted = pairs.select("doc_id", "begin", "end").union(pairs.select("first_doc_id", "b", "e")).distinct()
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("wanted"))
+
+def _compared(docs: DataFrame, pairs: DataFrame, length: int, similarity: float) -> DataFrame:
+    """Common passages of the given stretches of two documents."""
+    wide = [f((F.col(c) / ROUND)) * ROUND for f, c in ((F.floor, "begin"), (F.ceil, "end"), (F.floor, "b"), (F.ceil, "e"))]
+    names = "own_b", "own_e", "b", "e"
+    pairs = pairs.select("doc_id", "first_doc_id", "begin", "end", *(w.cast("int").alias(n) for w, n in zip(wide, names, strict=True)))
+    wanted = pairs.select("doc_id", "own_b", "own_e").union(pairs.select("first_doc_id", "b", "e")).distinct()
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("own_b").alias("begin"), F.col("own_e").alias("end"))).alias("wanted"))
     slices = docs.join(wanted, "doc_id").mapInArrow(_slices, "doc_id long, begin int, end int, hashes binary")
     slices = staged(slices.dropDuplicates(["doc_id", "begin", "end"]), "passage-slices")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, one, begin, a, b in zip(*(batch[c] for c in ("doc_id", "first_doc_id", "begin", "hashes", "first_hashes")), strict=True):
+            for doc_id, one, begin, end, at, a, b in zip(*(batch[c] for c in ("doc_id", "first_doc_id", "begin", "end", "own_b", "hashes", "first_hashes")), strict=True):
                 own, other = (np.frombuffer(x.as_buffer(), np.uint32) for x in (a, b))
-                for lo, hi, share in common_stretches(own, other, length, similarity):
-                    start = begin.as_py()
+                start = begin.as_py()
+                for lo, hi, share in common_stretches(own[start - at.as_py() : end.as_py() + 1 - at.as_py()], other, length, similarity):
                     rows.append((doc_id.as_py(), one.as_py(), start + lo, start + hi + SHINGLE_WORDS - 1, share))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("first_doc_id", pa.int64()), ("begin_word", pa.int32()), ("end_word", pa.int32()), ("similarity", pa.float64())])
+    own = slices.select("doc_id", F.col("begin").alias("own_b"), F.col("end").alias("own_e"), "hashes")
     one = slices.select(F.col("doc_id").alias("first_doc_id"), F.col("begin").alias("b"), F.col("end").alias("e"), F.col("hashes").alias("first_hashes"))
-    both = pairs.join(slices, ["doc_id", "begin", "end"]).join(one, ["first_doc_id", "b", "e"])
-    return both.mapInArrow(compare, "doc_id long, first_doc_id long, begin_word int, end_word int, similarity double")
+    return pairs.join(own, ["doc_id", "own_b", "own_e"]).join(one, ["first_doc_id", "b", "e"]).mapInArrow(compare, PASSAGE)
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """Passages of at least ``min_words`` words that an earlier document (by id) also holds.
+
+    Returns ``doc_id``, ``first_doc_id``, ``begin_word`` and ``end_word`` (exclusive, counted in runs
+    of letters and digits) and ``similarity``, the share of the passage's five-word shingles found in
+    the first document.  A passage that several documents hold comes once for each but the first.
+    Repeats inside one document, null and short texts and rows without an id give no rows.
+
+    Every window is tried with the earliest document that has its key.  Those that no passage found
+    covers go on to the next ones, twice as many in each turn, until a passage covers them or no
+    earlier document is left.  Windows that are covered already stay there for later documents.
+    """
+    length = min_words - SHINGLE_WORDS + 1
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
+    windows = staged(docs.mapInArrow(_windows(length), "key long, doc_id long, seed byte, at int, before int, after int"), "passage-windows")
+    keys = windows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    windows = staged(windows.join(keys.filter("low < high").select("key", "n"), "key"), "shared-windows")
+    order = F.row_number().over(Window.partitionBy("key").orderBy("doc_id", "at"))
+    reading = windows.withColumn("seeds", F.expr("1 << seed"))
+    seen = passages = None
+    for turn in itertools.count():
+        # The limit on the place holds before rows are dealt by key, so a key of many documents sends few rows.
+        few = 2 << turn
+        ones = windows.filter(F.col("n") > few // 2).withColumn("place", order).filter((F.col("place") < few) & (F.col("place") >= few // 2))
+        ones = ones.select("key", F.col("doc_id").alias("first_doc_id"), *(F.col(c).alias(f"one_{c}") for c in ("at", "before", "after")))
+        before, after = F.least("before", "one_before"), F.least("after", "one_after")
+        ends = [(F.col(at) + x).cast("int").alias(name) for at, x, name in (("at", -before, "begin"), ("at", after, "end"), ("one_at", -before, "b"), ("one_at", after, "e"))]
+        found = reading.join(ones, "key").filter("first_doc_id < doc_id").select("doc_id", "first_doc_id", *ends, "seeds", F.lit(turn).alias("turn"))
+        # Hashes that agree count from all turns, as each may have had other documents to try before.
+        pairs = found if seen is None else _merged(found).unionByName(seen)
+        seen = staged(_merged(pairs), "passage-pairs")
+        fresh = seen.filter(F.col("turn") == turn)
+        if fresh.isEmpty():
+            break
+        ready = fresh.filter((F.bit_count("seeds") >= AGREE) & (F.col("end") - F.col("begin") + 1 >= length))
+        new = staged(_compared(docs, ready, length, similarity), "passages")
+        passages = new if passages is None else passages.join(ready, ["doc_id", "first_doc_id"], "left_anti").unionByName(new)
+        ranges = new.groupBy("doc_id").agg(F.collect_list(F.struct("begin_word", (F.col("end_word") - SHINGLE_WORDS).alias("last"))).alias("ranges"))
+        reading = reading.filter(F.col("n") > few).join(ranges, "doc_id", "left").filter("ranges is null or not exists(ranges, r -> at between r.begin_word and r.last)")
+        # A passage that goes on where a found one ends has few windows left, so one hash is enough there.
+        beside = F.expr("coalesce(exists(ranges, r -> at - before <= r.last and at + after >= r.begin_word), false)")
+        reading = staged(reading.withColumn("seeds", F.when(beside, F.col("seeds").bitwiseOR(1 << HASHES)).otherwise(F.col("seeds"))).drop("ranges"), "open-windows")
+    if passages is None:
+        return docs.sparkSession.createDataFrame([], PASSAGE)
+    held = passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc_id", "begin_word", "end_word")).alias("held"))
+    again = F.expr("exists(held, h -> h.first_doc_id < first_doc_id and h.begin_word <= begin_word and h.end_word >= end_word)")
+    return passages.join(held, "doc_id").filter(~again).drop("held")
 
 
 def without_words(text: str, ranges: list[tuple[int, int]]) -> str | None:

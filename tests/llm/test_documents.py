@@ -115,6 +115,17 @@ def test_repeated_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_are_found_behind_an_earlier_part_of_them(spark):
+    """The first document of each three holds too little of the passage that the other two share."""
+    rows = []
+    for k in range(0, 90, 3):
+        passage = some_words(k, 50)
+        for j, part in enumerate((passage[:35], passage, passage)):
+            rows.append((k + j, " ".join(some_words(1000 + k + j, 60) + part + some_words(2000 + k + j, 60))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r)[:4] for r in found) == [(k + 2, k + 1, 60, 110) for k in range(0, 90, 3)]
+
+
 def test_mix_meets_its_budgets(spark, docs, empty):
     rows = [(i, " ".join(["w"] * (1 + i % 50)), "xx", "small" if i < 20 else "large", 0, "x") for i in range(600)]
     table = spark.createDataFrame(rows, SCHEMA)
