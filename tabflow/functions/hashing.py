@@ -1,23 +1,24 @@
-"""32-bit MurmurHash3 of strings over UTF-16 code units, as a JVM column expression.
-
-``string_hash(s)`` walks the string's UTF-16 code units two at a time; each pair forms the
-32-bit block ``65536 * first + second``.  An odd last unit is mixed in as the tail and the unit
-count is the final length.  The seed is 0xF7CA7FD2.  The result is read as a signed int.
-These are the string ids used for hashed labels and, masked to 31 bits, for hashed
-feature indices.
-
-Everything is built from Spark SQL built-ins (``encode``, ``hex``, ``conv`` and higher-order
-array functions) so the hash runs inside the JVM next to the scan.  Unsigned 32-bit values are
-held in ``bigint``; products are split into 16-bit halves so that no intermediate exceeds 2^48
-and ANSI overflow checks never fire.
+"""32-bit MurmurHash3 of strings over UTF-16 code units, and hashed sparse features.
+
+``string_hash(s)`` takes the string's UTF-16 code units two at a time; each pair forms the 32-bit
+block ``65536 * first + second``.  An odd last unit is mixed in as the tail and the unit count is the
+final length.  The seed is 0xF7CA7FD2 and the result is read as a signed int.  These are the string
+ids used for hashed labels and, masked to 31 bits, for hashed feature indices.
+
+Spark has no such hash (its own starts from bytes), so Arrow batches are hashed with NumPy: every
+distinct string of a batch once, all strings side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 # MurmurHash3 x86-32 constants: block multipliers c1 and c2, the mixing addend, the two
 # finalisation multipliers, and the seed used for strings.
@@ -28,90 +29,73 @@ FMIX1 = 0x85EBCA6B
 FMIX2 = 0xC2B2AE35
 STRING_SEED = 0xF7CA7FD2
 
-MASK32 = 0xFFFFFFFF
 MASK31 = 0x7FFFFFFF
 
-
-def _lit(v: int) -> Column:
-    return F.lit(v).cast("bigint")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``)."""
-    return F.transform(F.array(value), body).getItem(0)
+# Executors run the functions below with NumPy and pyarrow alone, without this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _mul(x: Column, c: int) -> Column:
-    """(x * c) mod 2^32 for 0 <= x < 2^32, without 64-bit overflow."""
-    lo, hi = c & 0xFFFF, c >> 16
-    return ((x * _lit(lo)) + (((x * _lit(hi)).bitwiseAND(_lit(0xFFFF))) * _lit(0x10000))).bitwiseAND(_lit(MASK32))
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
 
 
-def _rotl(x: Column, r: int) -> Column:
-    return F.shiftleft(x.bitwiseAND(_lit((1 << (32 - r)) - 1)), r).bitwiseOR(F.shiftright(x, 32 - r))
+def _scramble(block: np.ndarray) -> np.ndarray:
+    return _rotl(block * np.uint32(C1), 15) * np.uint32(C2)
 
 
-def _scramble(k: Column) -> Column:
-    """Block scramble, written out in place: repeating a few integer operations is cheaper than
-    binding intermediate values through one-element arrays."""
-    return _mul(_rotl(_mul(k, C1), 15), C2)
+def hash_texts(texts: list[str]) -> np.ndarray:
+    """Signed 32-bit hash of each string."""
+    raw = [t.encode("utf-16-be", "surrogatepass") for t in texts]
+    size = np.fromiter((len(r) // 2 for r in raw), np.int64, len(raw))
+    units = np.frombuffer(b"".join(raw), ">u2").astype(np.uint32)
+    longest_first = np.argsort(-size, kind="stable")
+    start = (np.cumsum(size) - size)[longest_first]
+    size = size[longest_first]
+    h = np.full(len(texts), STRING_SEED, np.uint32)
+    pairs = size // 2
+    longer = np.searchsorted(-pairs, -np.arange(1, pairs.max(initial=0) + 1), side="right")
+    for pair, many in enumerate(longer):
+        at = start[:many] + 2 * pair
+        h[:many] = _rotl(h[:many] ^ _scramble((units[at] << np.uint32(16)) | units[at + 1]), 13) * np.uint32(5) + np.uint32(MIX_ADD)
+    odd = size % 2 == 1
+    h[odd] ^= _scramble(units[start[odd] + size[odd] - 1])
+    h ^= size.astype(np.uint32)
+    h = (h ^ (h >> np.uint32(16))) * np.uint32(FMIX1)
+    h = (h ^ (h >> np.uint32(13))) * np.uint32(FMIX2)
+    out = np.empty(len(texts), np.uint32)
+    out[longest_first] = h ^ (h >> np.uint32(16))
+    return out.view(np.int32)
 
 
-def _fmix(h: Column) -> Column:
-    return _let(h, lambda h0: _fmix_bound(h0))
+def _hash_array(texts: pa.Array) -> pa.Array:
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    known = texts.dictionary_encode()
+    return pa.array(hash_texts(known.dictionary.to_pylist()), pa.int32()).take(known.indices)
 
 
-def _fmix_bound(h: Column) -> Column:
-    return _let(
-        h.bitwiseXOR(F.shiftright(h, 16)),
-        lambda a: _let(
-            _mul(a, FMIX1),
-            lambda b: _let(
-                b.bitwiseXOR(F.shiftright(b, 13)),
-                lambda c: _let(_mul(c, FMIX2), lambda d: d.bitwiseXOR(F.shiftright(d, 16))),
-            ),
-        ),
-    )
+@F.arrow_udf(IntegerType())
+def _hashes(texts: pa.Array) -> pa.Array:
+    return _hash_array(texts)
 
 
-def _mix_step(h: Column, k: Column) -> Column:
-    x = h.bitwiseXOR(k)
-    return (_rotl(x, 13) * _lit(5) + _lit(MIX_ADD)).bitwiseAND(_lit(MASK32))
-
-
-def _unsigned_hash(s: Column) -> Column:
-    def with_hex(hx: Column) -> Column:
-        units = (F.length(hx) / 4).cast("int")
-        pairs = (units / 2).cast("int")
-        block_index = F.filter(F.sequence(F.lit(0), pairs), lambda i: i < pairs)
-        blocks = F.transform(block_index, lambda i: F.conv(hx.substr(i * 8 + 1, F.lit(8)), 16, 10).cast("bigint"))
-        body = F.aggregate(F.transform(blocks, _scramble), _lit(STRING_SEED), _mix_step)
-        tail = F.conv(hx.substr((units - 1) * 4 + 1, F.lit(4)), 16, 10).cast("bigint")
-        return _let(
-            body,
-            lambda b: _fmix(F.when(units % 2 == 1, b.bitwiseXOR(_scramble(tail))).otherwise(b).bitwiseXOR(units.cast("bigint"))),
-        )
-
-    return _let(F.hex(F.encode(s, "UTF-16BE")), with_hex)
+@F.arrow_udf(ArrayType(IntegerType()))
+def _list_hashes(lists: pa.Array) -> pa.Array:
+    flat = _hash_array(lists.flatten())
+    ends = np.cumsum(np.concatenate([[0], lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)]))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat, mask=lists.is_null())
 
 
 def string_hash(s: Column | str) -> Column:
     """Signed 32-bit MurmurHash3 of a string over its UTF-16 code units (null for null)."""
-    s = F.col(s) if isinstance(s, str) else s
-    return _let(_unsigned_hash(s), lambda h: F.when(h >= _lit(1 << 31), h - _lit(1 << 32)).otherwise(h).cast("int"))
-
-
-def feature_index(s: Column | str) -> Column:
-    """Non-negative hashed feature index: ``string_hash(s) AND 2147483647`` (null for null)."""
-    s = F.col(s) if isinstance(s, str) else s
-    return _unsigned_hash(s).bitwiseAND(_lit(MASK31)).cast("int")
+    return _hashes(s)
 
 
 def hashed_indices(tokens: Column | str) -> Column:
     """Sorted distinct feature indices of the non-null tokens: a binary sparse vector's support.
 
-    Repeated tokens and colliding names collapse into one index, as every weight is 1.0.
+    An index is ``string_hash(token) AND 2147483647``.  Repeated tokens and colliding names collapse
+    into one index, as every weight is 1.0.
     """
-    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
-    present = F.filter(tokens, lambda t: t.isNotNull())
-    return F.array_sort(F.array_distinct(F.transform(present, feature_index)))
+    present = F.array_compact(_list_hashes(tokens))
+    return F.array_sort(F.array_distinct(F.transform(present, lambda h: h.bitwiseAND(F.lit(MASK31)))))

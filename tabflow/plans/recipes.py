@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.functions.hashing import hashed_indices, string_hash
+from tabflow.functions.hashing import MASK31, hashed_indices, string_hash
 from tabflow.functions.records import head, line_label, split_plain, split_quoted, tail
-from tabflow.session import fresh_dir, spread
+from tabflow.operators import bayes
+from tabflow.session import fresh_dir
+from tabflow.sources.examples import write_examples
 from tabflow.sources.json import read_json_arrays
 from tabflow.sources.tables import RECIPE_DOCS, RECIPE_LINES, read_table
 from tabflow.sources.text import read_lines, record_lines, write_lines
@@ -126,15 +128,13 @@ def ingredient_vocabulary_size_approx(spark: SparkSession, data_dir: str) -> Dat
 def recipe_token_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct recipe as a labeled binary sparse example: hashed cuisine and ingredient indices.
 
-    Rows equal in id are copies, so hashing happens before the de-duplication: the hashing runs
-    spread over all cores and the shuffle carries compact index arrays instead of ingredient text.
+    Rows equal in id are copies, so hashing happens before the de-duplication: the shuffle then
+    carries compact index arrays instead of ingredient text.
     """
-    df = spread(recipe_docs(spark, data_dir))
-    hashed = df.select("id", string_hash("cuisine").alias("label_hash"), hashed_indices("ingredients").alias("indices"))
+    hashed = recipe_docs(spark, data_dir).select("id", string_hash("cuisine").alias("label_hash"), hashed_indices("ingredients").alias("indices"))
     return hashed.dropDuplicates(["id"])
 
 
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """``(label, tokens)`` from quote-aware splitting of each line."""
     fields = split_quoted("value")
@@ -143,7 +143,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def recipe_line_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe line split quote-aware into its label and tokens, empty fields kept."""
-    return split_lines(spread(recipe_lines(spark, data_dir)))
+    return split_lines(recipe_lines(spark, data_dir))
 
 
 def line_examples(lines: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def line_examples(lines: DataFrame) -> DataFrame:
 
 def recipe_line_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe line as a labeled sparse example."""
-    return line_examples(spread(recipe_lines(spark, data_dir)))
+    return line_examples(recipe_lines(spark, data_dir))
 
 
 def recipe_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ RECIPE_LINE_SUMMARY_SQL = "SELECT count(*) AS n_examples, count(DISTINCT split_p
 
 def recipe_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line label with its hashed id; labels sharing a hash keep their own rows."""
-    labels = spread(recipe_lines(spark, data_dir)).select(line_label("value").alias("label")).distinct()
+    labels = recipe_lines(spark, data_dir).select(line_label("value").alias("label")).distinct()
     return labels.select("label", string_hash("label").alias("label_hash"))
 
 
@@ -192,3 +192,21 @@ def recipe_lines_roundtrip(spark: SparkSession, data_dir: str, path: str | None
 
 
 RECIPE_LINES_ROUNDTRIP_SQL = "SELECT coalesce(cuisine, '') AS label, list_transform(ingredients, lambda x: coalesce(x, '')) AS tokens FROM recipe_docs"
+
+
+def cuisine_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each distinct recipe's most likely cuisine, judged by the ingredients of all other recipes.
+
+    The recipes are stored as sparse vectors under ``out_dir/examples`` and the predictions under
+    ``out_dir/predictions``; ``out_dir/accuracy`` holds the labelled recipes, how many of them are
+    predicted right, and their share.
+    """
+    out_dir = out_dir or fresh_dir(spark, "cuisines")
+    hashed = recipe_docs(spark, data_dir).select("id", "cuisine", hashed_indices("ingredients").alias("indices")).dropDuplicates(["id"])
+    write_examples(hashed, "indices", MASK31, f"{out_dir}/examples")
+    examples = spark.read.parquet(f"{out_dir}/examples").select("id", F.col("cuisine").alias("label"), F.col("features.indices").alias("tokens"))
+    bayes.predict(examples).withColumnRenamed("label", "cuisine").write.parquet(f"{out_dir}/predictions")
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    labelled = predictions.agg(F.count("cuisine").alias("n_labelled"), F.count_if(F.col("cuisine") == F.col("predicted")).alias("n_right"))
+    labelled.withColumn("share", F.try_divide("n_right", "n_labelled")).write.parquet(f"{out_dir}/accuracy")
+    return predictions

@@ -3,12 +3,16 @@ and quote-aware splitting against a direct character-by-character parser."""
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import hashed_indices, string_hash
 from tabflow.functions.records import join_record, split_plain, split_quoted
 from tabflow.plans import recipes as R
+from tabflow.sources.examples import read_examples
 from tabflow.sources.tables import RECIPE_DOCS, RECIPE_LINES, read_table
 from tests.compare import assert_same
 
@@ -195,3 +199,66 @@ def test_json_arrays_are_read_as_documents(spark, scratch):
     assert rows == [(1, "thai", ["a", None]), (2, None, []), (3, "x", ['q, "r"'])]
     lines = R.json_arrays_to_lines(spark, f"{scratch}/json", f"{scratch}/lines")
     assert sorted(r.value for r in lines.collect()) == sorted(["thai,a,", "", 'x,"q, ""r"""'])
+
+
+def plain_bayes(recipes: dict[int, tuple[str | None, set[int]]]) -> dict[int, tuple]:
+    """Naive Bayes with each labelled recipe's own counts taken off, one recipe and cuisine at a time."""
+    labelled = [(c, t) for c, t in recipes.values() if c is not None]
+    n, held = Counter(c for c, _ in labelled), defaultdict(Counter)
+    for cuisine, tokens in labelled:
+        held[cuisine].update(tokens)
+    vocabulary = {t for _, tokens in labelled for t in tokens}
+    total = {c: sum(held[c].values()) for c in held}
+    out = {}
+    for id_, (own, tokens) in recipes.items():
+        scores = []
+        for c in sorted(n):
+            off = int(c == own)
+            if n[c] > off:
+                base = total[c] - off * len(tokens) + len(vocabulary)
+                score = math.log((n[c] - off) / (len(labelled) - (own is not None))) + sum(math.log((held[c][t] - off + 1) / base) for t in tokens & vocabulary)
+                scores.append((c, score))
+        best = max((s for _, s in scores), default=None)
+        out[id_] = (own, *next(((c, s) for c, s in scores if s > best - 1e-9), (None, None)))
+    return out
+
+
+def assert_predictions(found, expected) -> None:
+    got = {r.id: (r.cuisine, r.predicted, r.score) for r in found}
+    assert got.keys() == expected.keys()
+    for id_, (cuisine, predicted, score) in expected.items():
+        assert got[id_][:2] == (cuisine, predicted) and got[id_][2] == pytest.approx(score)
+
+
+def hashed(ingredients) -> set[int]:
+    return {ref_hash(x) & 0x7FFFFFFF for x in ingredients if x is not None}
+
+
+def test_cuisine_predictions_leave_the_recipe_itself_out(spark, odd_dir, scratch):
+    rows = read_table(spark, odd_dir, RECIPE_DOCS).collect()
+    expected = plain_bayes({r.id: (r.cuisine, hashed(r.ingredients)) for r in rows})
+    assert_predictions(R.cuisine_predictions(spark, odd_dir, f"{scratch}/out").collect(), expected)
+    accuracy = spark.read.parquet(f"{scratch}/out/accuracy").first()
+    known = [v for v in expected.values() if v[0] is not None]
+    assert (accuracy.n_labelled, accuracy.n_right) == (len(known), sum(c == p for c, p, _ in known))
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2, 5])
+def test_cuisine_predictions_of_few_recipes(spark, scratch, n_rows):
+    """Without another recipe there is no candidate; a cuisine of one recipe cannot be told for that recipe."""
+    rows = [(1, "a", ["x", "y"]), (2, None, ["x", None, "new"]), (3, "b", ["x"]), (4, "b", []), (5, "c", ["z", "x"])][:n_rows]
+    spark.createDataFrame(rows, "id long, cuisine string, ingredients array<string>").write.parquet(f"{scratch}/recipe_docs.parquet")
+    assert_predictions(R.cuisine_predictions(spark, scratch, f"{scratch}/out").collect(), plain_bayes({i: (c, hashed(x)) for i, c, x in rows}))
+
+
+def test_stored_examples_train_a_classifier(spark, small_dir, scratch):
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import StringIndexer, VectorSlicer
+
+    R.cuisine_predictions(spark, small_dir, f"{scratch}/out")
+    examples = read_examples(spark, f"{scratch}/out/examples").dropna()
+    assert examples.first().features.size == 2147483647
+    common = [i for i, _ in Counter(int(i) for r in examples.collect() for i in r.features.indices).most_common(50)]
+    sliced = VectorSlicer(inputCol="features", outputCol="common", indices=common).transform(examples)
+    sliced = StringIndexer(inputCol="cuisine", outputCol="label").fit(sliced).transform(sliced)
+    assert NaiveBayes(featuresCol="common").fit(sliced).numFeatures == 50
