@@ -15,8 +15,6 @@ features tried per split, predictions by the highest mean class probability.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +25,7 @@ from tabflow.operators import metrics
 from tabflow.operators.cleaning import clean, port_dictionary
 from tabflow.operators.split import replicate, weighted_split
 from tabflow.plans.passengers import CLEAN_COLUMNS, DEFAULT_SEED, distinct_test, distinct_train, grid_feature_columns
-from tabflow.session import fresh_dir, scratch_root
+from tabflow.session import fresh_dir
 from tabflow.sources.csv import read_prediction_lines, read_submission, write_prediction_lines, write_submission
 
 GINI_TREES = 100
@@ -37,36 +35,24 @@ VOTE_DEPTH = 10
 VOTE_TREES = 8
 
 
-@dataclass
-class GridRun:
-    models: dict[tuple[int, int], RandomForestClassificationModel]
-    validation: DataFrame
-    scoring: DataFrame
+Grid = dict[tuple[int, int], RandomForestClassificationModel]
 
 
 def _vectors(df: DataFrame) -> DataFrame:
     return df.select("PassengerId", "label", array_to_vector("features").alias("features"))
 
 
-def run_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, depths=FO.GRID_DEPTHS, sizes=FO.GRID_TREES) -> GridRun:
-    """Fit the grid; return the models with validation and scoring predictions of every model."""
+def fit_doubled_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, depths=FO.GRID_DEPTHS, sizes=FO.GRID_TREES) -> tuple[Grid, DataFrame]:
+    """Fit the grid on the training side of the doubled examples; also return the validation side."""
     examples = grid_feature_columns(distinct_train(spark, data_dir))
     doubled = weighted_split(replicate(examples, 2, "copy"), ["PassengerId", "copy"], seed)
     fit_rows = FO.training_layout(doubled.where(F.col("side") == "train"), "PassengerId", "features", "label")
-    # Both inputs are read once per model, so they are materialised once.  A checkpoint (rather
-    # than a cache) lets adaptive execution size their partitions while computing them, and it
-    # survives the loss of an executor.
-    scratch_root(spark)
-    valid = _vectors(doubled.where(F.col("side") == "valid")).checkpoint(eager=True)
-    scoring = _vectors(grid_feature_columns(distinct_test(spark, data_dir))).checkpoint(eager=True)
-    models = FO.fit_grid(fit_rows, depths, sizes, seed)
+    return FO.fit_grid(fit_rows, depths, sizes, seed), _vectors(doubled.where(F.col("side") == "valid"))
 
-    def scored(frame: DataFrame, cols: list[str]) -> DataFrame:
-        return FO.union_all(
-            FO.vote(m, frame).select(F.lit(d).alias("depth"), F.lit(t).alias("trees"), *cols) for (d, t), m in models.items()
-        )
 
-    return GridRun(models, scored(valid, ["PassengerId", "prediction", "label"]), scored(scoring, ["PassengerId", "prediction"]))
+def score_test(spark: SparkSession, data_dir: str, models: Grid) -> DataFrame:
+    """Every scoring passenger with the votes and the mean probability of every forest."""
+    return FO.score_forests(models, _vectors(grid_feature_columns(distinct_test(spark, data_dir))).select("PassengerId", "features"))
 
 
 def forest_grid_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -76,9 +62,9 @@ def forest_grid_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | N
     leaderboard under ``out_dir/leaderboard``; returns the stored leaderboard.
     """
     out_dir = out_dir or fresh_dir(spark, "forest-grid")
-    run = run_grid(spark, data_dir, seed)
-    write_prediction_lines(run.scoring, f"{out_dir}/predictions", "PassengerId", "prediction", ["depth", "trees"])
-    counts = metrics.score_counts(run.validation, "prediction", "label", ["depth", "trees"])
+    models, validation = fit_doubled_grid(spark, data_dir, seed)
+    write_prediction_lines(score_test(spark, data_dir, models), f"{out_dir}/predictions", "PassengerId", "vote_prediction", ["depth", "trees"])
+    counts = metrics.score_counts(FO.score_forests(models, validation), "vote_prediction", "label", ["depth", "trees"])
     board = metrics.leaderboard(counts, ["depth", "trees"])
     board.write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
     return spark.read.parquet(f"{out_dir}/leaderboard")
@@ -86,22 +72,28 @@ def forest_grid_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def forest_grid_curves(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Precision and recall at each predicted value for every grid model, on its validation share."""
-    run = run_grid(spark, data_dir, seed)
-    counts = metrics.score_counts(run.validation, "prediction", "label", ["depth", "trees"])
-    return metrics.curve(counts, ["depth", "trees"]).select(
-        F.col("depth").cast("int"), F.col("trees").cast("int"), "threshold", "precision", "recall"
-    )
+    models, validation = fit_doubled_grid(spark, data_dir, seed)
+    counts = metrics.score_counts(FO.score_forests(models, validation), "vote_prediction", "label", ["depth", "trees"])
+    return metrics.curve(counts, ["depth", "trees"]).select("depth", "trees", "threshold", "precision", "recall")
 
 
 def forest_grid_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every scoring passenger scored by each grid forest, written as ``depth=D/trees=T`` folders."""
     out_dir = out_dir or fresh_dir(spark, "grid-predictions")
-    run = run_grid(spark, data_dir, seed)
-    write_prediction_lines(run.scoring, out_dir, "PassengerId", "prediction", ["depth", "trees"])
+    models, _ = fit_doubled_grid(spark, data_dir, seed)
+    write_prediction_lines(score_test(spark, data_dir, models), out_dir, "PassengerId", "vote_prediction", ["depth", "trees"])
     back = read_prediction_lines(spark, out_dir)
     return back.select(F.col("depth").cast("int"), F.col("trees").cast("int"), "PassengerId", "prediction")
 
 
+def grid_vote_vs_mean(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Scoring passengers for whom a grid forest's majority vote and its mean probability disagree."""
+    models, _ = fit_doubled_grid(spark, data_dir, seed)
+    scored = score_test(spark, data_dir, models).withColumn("mean_prediction", (F.col("probability") > 0.5).cast("int"))
+    split = scored.where(F.col("vote_prediction") != F.col("mean_prediction"))
+    return split.select("depth", "trees", "PassengerId", "votes", "probability", "vote_prediction", "mean_prediction")
+
+
 def _entropy_forest(spark: SparkSession, data_dir: str, depth: int, trees: int, seed: int) -> RandomForestClassificationModel:
     rows = FO.training_layout(grid_feature_columns(distinct_train(spark, data_dir)), "PassengerId", "features", "label")
     return FO.fit_once(rows, trees, depth, "entropy", "sqrt", seed)

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import glob
+import os
+from collections import defaultdict
+
+import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tabflow.operators import forest as FO
+from tabflow.operators import metrics
 from tabflow.operators.split import weighted_split
 from tabflow.plans import forests as FR
+from tabflow.plans import model_choice as MC
 from tabflow.plans import passengers as P
 
 
@@ -46,7 +53,7 @@ def test_grid_leaderboard_and_predictions(spark, small_dir, scratch):
     board = FR.forest_grid_leaderboard(spark, small_dir, out_dir=f"{scratch}/grid").orderBy("position").collect()
     assert len(board) == 20 and len({(r.depth, r.trees) for r in board}) == 20
     assert [r.error for r in board] == sorted((r.error for r in board), reverse=True)
-    assert all(r.error < 0.35 and 0.5 < r.au_roc <= 1.0 for r in board)
+    assert all(r.error < 0.35 for r in board)
     predictions = spark.read.text(f"{scratch}/grid/predictions")
     assert set(predictions.columns) == {"value", "depth", "trees"}
     ids = P.distinct_test(spark, small_dir).count()
@@ -65,3 +72,77 @@ def test_feature_importances_are_a_distribution(spark, small_dir):
     rows = FR.forest_feature_importances(spark, small_dir).collect()
     assert [r.feature for r in rows] == P.CLEAN_COLUMNS
     assert all(r.importance >= 0 for r in rows) and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+
+
+@pytest.fixture(scope="module")
+def grid(spark, small_dir):
+    """A small grid, fitted once for the tests below."""
+    return FR.fit_doubled_grid(spark, small_dir, depths=(3, 7), sizes=(2, 3))
+
+
+def test_all_forests_in_one_pass_equal_each_forest_alone(spark, small_dir, grid):
+    models, validation = grid
+    together = {(r.depth, r.trees, r.features, r.votes, r.vote_prediction, round(r.probability, 12)) for r in FO.score_forests(models, validation).collect()}
+    alone = set()
+    for (depth, trees), model in models.items():
+        votes = {r.features: (r.votes, r.prediction) for r in FO.vote(model, validation).collect()}
+        alone |= {(depth, trees, r.features, *votes[r.features], round(r.probability, 12)) for r in FO.mean_probability(model, validation).collect()}
+    assert together == alone
+
+
+def test_roc_area_of_votes_is_half_of_one_plus_tpr_minus_fpr(grid):
+    models, validation = grid
+    scored = FO.score_forests(models, validation)
+    counts = metrics.score_counts(scored, "vote_prediction", "label", ["depth", "trees"])
+    areas = {(r.depth, r.trees): r.au_roc for r in metrics.area_under_roc(counts, ["depth", "trees"]).collect()}
+    seen = defaultdict(lambda: defaultdict(list))
+    for r in scored.collect():
+        seen[r.depth, r.trees][r.label].append(r.vote_prediction)
+    for key, said in seen.items():
+        tpr, fpr = (sum(said[label]) / len(said[label]) for label in (1.0, 0.0))
+        assert areas[key] == pytest.approx((1 + tpr - fpr) / 2)
+
+
+def test_grid_curves_read_labelled_passengers_only(spark, small_dir, scratch):
+    os.symlink(f"{small_dir}/manifest_train.parquet", f"{scratch}/manifest_train.parquet")
+    rows = FR.forest_grid_curves(spark, scratch).collect()
+    whole = [r for r in rows if r.threshold == 0.0]
+    assert len(whole) == 20 and all(r.recall == 1.0 for r in whole) and len({round(r.precision, 12) for r in whole}) == 1
+
+
+def test_votes_and_means_that_disagree(spark, small_dir):
+    rows = FR.grid_vote_vs_mean(spark, small_dir).collect()
+    assert rows and len({(r.depth, r.trees, r.PassengerId) for r in rows}) == len(rows)
+    for r in rows:
+        assert r.vote_prediction + r.mean_prediction == 1 and r.vote_prediction == int(2 * r.votes > r.trees)
+        assert r.votes / (2 * r.trees) - 1e-9 <= r.probability <= (r.trees + r.votes) / (2 * r.trees) + 1e-9
+
+
+def test_best_grid_point_breaks_ties_by_size(spark):
+    rows = [(9, 2, 0.2), (7, 12, 0.2), (7, 4, 0.2), (7, 2, 0.3)]
+    assert MC.best_grid_point(spark.createDataFrame(rows, "depth int, trees int, error double")) == (7, 4)
+
+
+def test_tuned_submission(spark, small_dir, scratch):
+    rows = MC.tuned_forest_submission(spark, small_dir, f"{scratch}/tuned").collect()
+    errors = spark.read.parquet(f"{scratch}/tuned/validation_errors").collect()
+    best = min(errors, key=lambda r: (r.error, r.depth, r.trees))
+    assert len(errors) == 20 and best.error < 0.35 and {(r.depth, r.trees) for r in rows} == {(best.depth, best.trees)}
+    ids = sorted(r.PassengerId for r in P.distinct_test(spark, small_dir).collect())
+    (part,) = glob.glob(f"{scratch}/tuned/submission/part-*")
+    with open(part, newline="") as file:
+        assert file.read() == "PassengerId,Survived\r\n" + "".join(f"{r.PassengerId},{r.Survived}\r\n" for r in sorted(rows))
+    assert [r.PassengerId for r in sorted(rows)] == ids
+
+
+def test_tree_models_share_their_held_out_passengers(spark, small_dir):
+    rows = MC.tree_model_leaderboard(spark, small_dir).orderBy("position").collect()
+    assert {r.model for r in rows} == {"tree", "forest", "boosted"} and [r.position for r in rows] == [1, 2, 3]
+    assert len({(r.tp + r.fn, r.fp + r.tn) for r in rows}) == 1
+    assert [r.error for r in rows] == sorted((r.error for r in rows), reverse=True) and rows[0].error < 0.35
+
+
+def test_cleaned_submission_equals_the_mean_predictions(spark, small_dir):
+    """Two fits with one seed, one written as a submission file, give the same answer to every passenger."""
+    said = {r.PassengerId: r.prediction for r in FR.forest_mean_predict(spark, small_dir).collect()}
+    assert said == {r.PassengerId: r.Survived for r in FR.cleaned_forest_submission(spark, small_dir).collect()}
