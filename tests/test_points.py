@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +52,27 @@ def test_approximate_search_law(spark, odd_dir):
     query = read_table(spark, odd_dir, POINTS_QUERY).select("point_id", F.col("vec").alias("qv"))
     named = approx.where(F.col("neighbor_id").isNotNull()).join(query, "point_id").join(train, "neighbor_id")
     assert named.where(F.abs(euclidean_distance("qv", "tv") - F.col("distance")) > 1e-9).count() == 0
+
+
+def test_most_cells_are_skipped_on_clustered_points(spark):
+    """40 tight clusters: a query needs the points of its own cluster and hardly any others."""
+    draw = np.random.default_rng(3)
+    middle = draw.uniform(-100, 100, (40, 8))
+    rows = [(i, i % 3, (middle[i % 40] + draw.normal(size=8)).tolist()) for i in range(2000)]
+    train = spark.createDataFrame(rows, "point_id long, label int, vec array<double>")
+    query = spark.createDataFrame([(i, (middle[i % 40] + draw.normal(size=8)).tolist()) for i in range(200)], "point_id long, vec array<double>")
+    _, cells = N.build_cells(train)
+    found = N.nearest(query, train)
+    asked = query.join(found, "point_id").select("point_id", "vec", F.lit(0).alias("part"), F.col("distance").alias("limit"))
+    visited = N.cells_to_visit(asked, cells, 1).count() + N.cells_to_visit(asked, cells, 1, beyond=True).count()
+    assert visited < 0.1 * 200 * cells.size.size
+    points, queries = np.array([r[2] for r in rows]), np.array([r.vec for r in query.orderBy("point_id").collect()])
+    expected = np.linalg.norm(queries[:, None] - points[None], axis=2).argmin(axis=1)
+    assert [r.neighbor_id for r in found.orderBy("point_id").collect()] == expected.tolist()
+
+
+def test_searches_without_points(spark):
+    train = spark.createDataFrame([(1, 0, [1.0])], "point_id long, label int, vec array<double>")
+    none = train.where("false")
+    assert N.nearest(train, none).count() == N.nearest(none, train).count() == N.nearest_per_label(train, none).count() == 0
+    assert N.nearest_other(train).count() == 0 and N.k_nearest(train, train, 5).count() == 1
