@@ -2,8 +2,8 @@
 
 Whole-table statistics are evaluated as scalar subqueries (one value, computed once and
 shipped to every task).  Per-group statistics are aggregated once per group and joined back.
-Modes and medians are taken from the counts of distinct values, which are combined before the
-shuffle and can spill, so a column or group of any size fits.  Present values are never changed.
+Modes are taken from the counts of distinct values, which are combined before the shuffle; exact
+medians rank only the values near the middle, so a column or group of any size fits.  Present values are never changed.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Rank accuracy of approximate medians: the returned value's rank is within n / accuracy of n / 2.
 APPROX_ACCURACY = 10_000
+# Exact medians look among the values whose rank is within so many n / accuracy of n / 2.
+MIDDLE_RANKS = 3
 
 
 def _fill(df: DataFrame, col: str, value: Column) -> DataFrame:
@@ -45,14 +47,26 @@ def fill_constant(df: DataFrame, values: dict[str, float]) -> DataFrame:
     return df.na.fill(values)
 
 
+def values_near_middle(df: DataFrame, col: str, by: list[str]) -> DataFrame:
+    """Distinct values near the median of each group with their counts ``_n``, and the group's size ``_all``.
+
+    A sketch names two values close to the middle, one on each side whatever its error.  Lower values
+    are counted in one row, whose ``_value`` is null; higher ones are left out.
+    """
+    present = df.where(F.col(col).isNotNull()).select(*by, F.col(col).alias("_value"))
+    ends = F.array(*[F.lit(0.5 + side * MIDDLE_RANKS / APPROX_ACCURACY) for side in (-1, 1)])
+    spans = present.groupBy(*by).agg(F.percentile_approx("_value", ends, APPROX_ACCURACY).alias("_ends"), F.count("*").alias("_all"))
+    near = present.join(spans, by) if by else present.withColumn("_span", spans.select(F.struct("_ends", "_all")).scalar()).select("_value", "_span.*")
+    between = F.when(F.col("_value") >= F.col("_ends")[0], F.col("_value"))
+    return near.where(F.col("_value") <= F.col("_ends")[1]).groupBy(*by, "_all", between.alias("_value")).agg(F.count("*").alias("_n"))
+
+
 def group_medians(df: DataFrame, col: str, by: list[str], approx: bool = False) -> DataFrame:
     """The median of ``col`` as ``_fill``, one row per group that has values; without ``by``, one row for all."""
     if approx:
         return df.groupBy(*by).agg(F.percentile_approx(col, 0.5, APPROX_ACCURACY).alias("_fill"))
-    counts = df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_value")).agg(F.count("*").alias("_n"))
-    group = Window.partitionBy(*by)
-    upto = F.sum("_n").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.select(*by, "_value", "_n", upto.alias("_upto"), F.sum("_n").over(group).alias("_all"))
+    in_order = Window.partitionBy(*by).orderBy(F.asc_nulls_first("_value")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values_near_middle(df, col, by).withColumn("_upto", F.sum("_n").over(in_order))
     # The one or two values that hold the middle ranks.
     middle = ranked.where((F.col("_upto") * 2 >= F.col("_all")) & ((F.col("_upto") - F.col("_n")) * 2 <= F.col("_all")))
     return middle.groupBy(*by).agg(F.avg("_value").alias("_fill"))

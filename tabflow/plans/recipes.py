@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.hashing import MASK31, hashed_indices, string_hash
 from tabflow.functions.records import head, line_label, split_plain, split_quoted, tail
 from tabflow.operators import bayes
-from tabflow.session import fresh_dir
+from tabflow.session import deal, fresh_dir
 from tabflow.sources.examples import write_examples
 from tabflow.sources.json import read_json_arrays
 from tabflow.sources.tables import RECIPE_DOCS, RECIPE_LINES, read_table
@@ -37,6 +37,11 @@ def distinct_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe_docs(spark, data_dir).dropDuplicates(["id"])
 
 
+def dealt_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct recipes dealt by id to all tasks, ready for costly work; one shuffle serves both purposes."""
+    return deal(recipe_docs(spark, data_dir), "id").dropDuplicates(["id"])
+
+
 def recipe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variable-width recipe lines, every row."""
     return read_table(spark, data_dir, RECIPE_LINES)
@@ -126,13 +131,8 @@ def ingredient_vocabulary_size_approx(spark: SparkSession, data_dir: str) -> Dat
 
 
 def recipe_token_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct recipe as a labeled binary sparse example: hashed cuisine and ingredient indices.
-
-    Rows equal in id are copies, so hashing happens before the de-duplication: the shuffle then
-    carries compact index arrays instead of ingredient text.
-    """
-    hashed = recipe_docs(spark, data_dir).select("id", string_hash("cuisine").alias("label_hash"), hashed_indices("ingredients").alias("indices"))
-    return hashed.dropDuplicates(["id"])
+    """Each distinct recipe as a labeled binary sparse example: hashed cuisine and ingredient indices."""
+    return dealt_recipes(spark, data_dir).select("id", string_hash("cuisine").alias("label_hash"), hashed_indices("ingredients").alias("indices"))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def line_examples(lines: DataFrame) -> DataFrame:
 
 def recipe_line_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe line as a labeled sparse example."""
-    return line_examples(recipe_lines(spark, data_dir))
+    return line_examples(deal(recipe_lines(spark, data_dir)))
 
 
 def recipe_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def cuisine_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
     predicted right, and their share.
     """
     out_dir = out_dir or fresh_dir(spark, "cuisines")
-    hashed = recipe_docs(spark, data_dir).select("id", "cuisine", hashed_indices("ingredients").alias("indices")).dropDuplicates(["id"])
+    hashed = dealt_recipes(spark, data_dir).select("id", "cuisine", hashed_indices("ingredients").alias("indices"))
     write_examples(hashed, "indices", MASK31, f"{out_dir}/examples")
     examples = spark.read.parquet(f"{out_dir}/examples").select("id", F.col("cuisine").alias("label"), F.col("features.indices").alias("tokens"))
     bayes.predict(examples).withColumnRenamed("label", "cuisine").write.parquet(f"{out_dir}/predictions")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -35,3 +35,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def deal(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to ``spark.sql.shuffle.partitions`` tasks, by ``keys`` or in turn.
+
+    For work that costs far more per row than moving the row does, such as hashing strings or walking
+    trees: without this, adaptive execution and file splits would size the tasks by bytes alone.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
