@@ -8,17 +8,17 @@ the support of a binary sparse vector of width 2^31 - 1 (never densified).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import MASK31, hashed_indices, string_hash
-from tabflow.functions.records import head, line_label, split_plain, split_quoted, tail
+from tabflow.functions.records import head, join_record, line_label, split_plain, split_quoted, tail
 from tabflow.operators import bayes
 from tabflow.session import deal, fresh_dir
 from tabflow.sources.examples import write_examples
 from tabflow.sources.json import read_json_arrays
 from tabflow.sources.tables import RECIPE_DOCS, RECIPE_LINES, read_table
-from tabflow.sources.text import read_lines, record_lines, write_lines
+from tabflow.sources.text import read_lines, read_records, record_lines, write_lines
 
 # Relative standard deviation of the distinct-count sketch: 4 deviations stay within 2%.
 VOCABULARY_RSD = 0.005
@@ -172,16 +172,23 @@ def recipe_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("label", string_hash("label").alias("label_hash"))
 
 
+def recipe_fields() -> Column:
+    """The fields of a recipe's record: the cuisine, then each ingredient."""
+    return F.concat(F.array(F.col("cuisine")), F.col("ingredients"))
+
+
 def write_recipe_lines(records: DataFrame, path: str) -> None:
-    """Write ``(cuisine, ingredients)`` rows as variable-width UTF-8 lines, overwriting ``path``."""
-    fields = F.concat(F.array(F.col("cuisine")), F.col("ingredients"))
-    write_lines(records.select(record_lines(fields).alias("value")), path)
+    """Write ``(cuisine, ingredients)`` rows as variable-width UTF-8 lines, overwriting ``path``; line breaks are refused."""
+    write_lines(records.select(record_lines(recipe_fields()).alias("value")), path)
 
 
-def json_arrays_to_lines(spark: SparkSession, json_path: str, lines_path: str) -> DataFrame:
-    """Read recipes from JSON-array files and write them as variable-width lines; return the lines."""
-    write_recipe_lines(read_json_arrays(spark, json_path), lines_path)
-    return read_lines(spark, lines_path)
+def json_arrays_to_lines(spark: SparkSession, json_path: str, records_path: str) -> DataFrame:
+    """Read recipes from JSON-array files and write them as variable-width records; return the records.
+
+    A line break inside a field is kept between the field's quotes.
+    """
+    write_lines(read_json_arrays(spark, json_path).select(join_record(recipe_fields()).alias("value")), records_path)
+    return read_records(spark, records_path)
 
 
 def recipe_lines_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import hashed_indices, string_hash
@@ -262,3 +263,17 @@ def test_stored_examples_train_a_classifier(spark, small_dir, scratch):
     sliced = VectorSlicer(inputCol="features", outputCol="common", indices=common).transform(examples)
     sliced = StringIndexer(inputCol="cuisine", outputCol="label").fit(sliced).transform(sliced)
     assert NaiveBayes(featuresCol="common").fit(sliced).numFeatures == 50
+
+
+def test_records_keep_line_breaks_inside_quotes(spark, scratch):
+    """Made-up fields with every kind of break, written to several files and read in splits of 64 bytes."""
+    fields = [["a\nb", 'say "hi"\r\n\n', "plain"], ["x"], ["", ""], ["\n", "\r", '"'], ["long\n" * 60, "z"]] * 20
+    rows = spark.createDataFrame([(f[0], f[1:]) for f in fields], "cuisine string, ingredients array<string>").repartition(3)
+    rows.coalesce(1).select(F.to_json(F.collect_list(F.struct("*")).over(Window.partitionBy(F.lit(1)))).alias("value")).limit(1).write.text(f"{scratch}/json")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 64)
+    try:
+        got = [r.value for r in R.json_arrays_to_lines(spark, f"{scratch}/json", f"{scratch}/records").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    quoted = [",".join('"' + x.replace('"', '""') + '"' if set(x) & set(',"\r\n') else x for x in f) for f in fields]
+    assert sorted(got) == sorted(quoted)
