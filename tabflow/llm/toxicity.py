@@ -22,7 +22,6 @@ from tabflow.llm.text import grams, letters, row_slices
 
 GRAM_SIZE = 5
 BUCKETS = 1 << 22
-FEATURES = 4096
 
 
 @dataclass(frozen=True)
@@ -93,32 +92,41 @@ def fit_risk(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, width: int
 def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000, other_rows: int = 12_000, least_deviation: float = 5.0) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); the caller leaves out held-out ids.
 
-    About ``toxic_rows`` toxic and ``other_rows`` other texts are used, chosen by a hash of the
-    text, whatever the size of the table.  The toxic share of unlabelled text is taken from all
-    labels.  Without any toxic example every text gets the score 0.
+    About ``toxic_rows`` toxic and ``other_rows`` other texts are used, chosen by a hash of the id,
+    whatever the size of the table; a text that several of them hold counts once.  The toxic share of
+    unlabelled text is taken from all labels.  Without any toxic example every text gets the score 0.
     """
     labels = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = labels.agg(F.count("*"), F.sum("toxic")).first()
     if not known[1]:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    toxic_ids = labels.filter((F.col("toxic") == 1) & (draw < toxic_rows / known[1])).select("doc_id", "toxic")
-    everything = docs.filter("text is not null").select("doc_id", "text")
-    rows = everything.count()
-    confirmed = labels.filter("toxic = 1").select("doc_id")
-    toxic = everything.join(toxic_ids, "doc_id")
-    other = everything.filter(draw < other_rows / max(rows, 1)).join(confirmed, "doc_id", "left_anti").withColumn("toxic", F.lit(0))
-    sample = staged(toxic.select("text", F.col("toxic").cast("int")).unionByName(other.select("text", "toxic")).distinct(), "toxicity-sample")
+    texts = docs.filter("text is not null").select("doc_id", "text")
+    as_toxic, as_other = draw < toxic_rows / known[1], draw < other_rows / max(texts.count(), 1)
+    # The marks of ids that may be drawn, and then the drawn ids, are bounded by the two row counts.
+    toxic = labels.filter("toxic = 1").filter(as_toxic | as_other).select("doc_id", F.lit(1).alias("toxic"))
+    drawn = texts.filter(as_toxic | as_other).join(F.broadcast(toxic), "doc_id", "left").filter(F.when(F.col("toxic") == 1, as_toxic).otherwise(as_other))
+    drawn = drawn.select("doc_id", F.coalesce("toxic", F.lit(0)).alias("toxic"), F.xxhash64("text").alias("same"))
+    drawn = staged(drawn.groupBy("same", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"), "toxicity-ids")
+    sample = staged(texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic"), "toxicity-sample")
     counts = sample.mapInArrow(_count_documents, "bucket long, toxic long, other long").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    # Keep n-grams far more frequent in toxic text than chance allows, the clearest first.
-    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    # Keep n-grams far more frequent in toxic text than chance allows.
+    size = {r["toxic"]: r["count"] for r in drawn.groupBy("toxic").count().collect()}
     chance = (F.col("other") + 0.5) * (size.get(1, 0) / (size.get(0, 0) + 1))
     clear = (F.col("toxic") - chance) / F.sqrt(chance + 1)
-    chosen = counts.filter((clear >= least_deviation) & (F.col("toxic") >= 2 * chance)).orderBy(F.desc(clear), "bucket").limit(FEATURES)
+    chosen = counts.filter((clear >= least_deviation) & (F.col("toxic") >= 2 * chance))
     buckets = np.sort(np.array([r[0] for r in chosen.select("bucket").collect()], np.int64))
-    examples = sample.toPandas()  # bounded by toxic_rows + other_rows
-    row, feature = present(examples["text"].tolist(), buckets)
-    weights, bias = fit_risk(row, feature, examples["toxic"].to_numpy(), buckets.size, float(known[1]) / known[0])
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, feature = present(batch["text"].to_pylist(), buckets)
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature, pa.int64()))], ["toxic", "features"])
+
+    examples = sample.mapInArrow(held, "toxic int, features array<long>").toPandas()  # at most the drawn rows
+    many = examples["features"].map(len).to_numpy(np.int64)
+    feature = np.concatenate([np.zeros(0, np.int64), *examples["features"]]).astype(np.int64)
+    weights, bias = fit_risk(np.repeat(np.arange(len(examples)), many), feature, examples["toxic"].to_numpy(), buckets.size, float(known[1]) / known[0])
     return ToxicityModel(buckets, weights, bias)
 
 
@@ -131,7 +139,7 @@ def toxicity(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` of every row of ``docs``, from its whole text alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # FEATURES weights
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most BUCKETS weights
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
