@@ -3,8 +3,8 @@
 Every metric here is derived from one small table: per model key and distinct score, the number
 of rows with label 1 (``pos``) and label 0 (``neg``).  That table is a single aggregation with
 map-side combining, so the scored rows are read once and shrink to a few rows per model before
-anything else happens; the curve windows then run over distinct scores only.  Scores that are
-continuous can be bucketed with ``bins`` to keep that table small.
+anything else happens; the curve windows then run over distinct scores only.  Continuous scores
+have as many of them as rows: ``score_curve`` takes those in ranges, or ``bins`` puts them in buckets.
 
 Curves follow the usual conventions: a threshold ``t`` predicts positive when score >= t, the
 ROC curve runs from (0, 0) to (1, 1), and the precision-recall curve starts at recall 0 with
@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.operators.running import with_running_totals
+
 
 def score_counts(scored: DataFrame, score: str, label: str, by: Sequence[str] = (), bins: int | None = None) -> DataFrame:
     """``(by..., threshold, pos, neg)`` for each distinct (optionally bucketed) score."""
@@ -53,6 +55,14 @@ def curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def score_curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The curve of ``curve`` (without ``pos`` and ``neg``) for scores of any number of distinct values."""
+    c = with_running_totals(counts, list(by), [F.desc("threshold")], ["pos", "neg"])
+    tp, fp, p, n = (F.col(c) for c in ("upto_pos", "upto_neg", "all_pos", "all_neg"))
+    rates = F.try_divide(tp, tp + fp).alias("precision"), F.try_divide(tp, p).alias("recall"), F.try_divide(fp, n).alias("fpr")
+    return c.select(*by, "threshold", tp.alias("tp"), fp.alias("fp"), p.alias("p"), n.alias("n"), *rates)
+
+
 def _trapezoid(points: DataFrame, by: Sequence[str], x: str, y: str, x0: float, y0: float, out: str) -> DataFrame:
     order = Window.partitionBy(*by).orderBy(F.desc("threshold"))
     px = F.lag(F.col(x), 1, x0).over(order)

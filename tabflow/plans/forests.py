@@ -25,7 +25,7 @@ from tabflow.operators import metrics
 from tabflow.operators.cleaning import clean, port_dictionary
 from tabflow.operators.split import replicate, weighted_split
 from tabflow.plans.passengers import CLEAN_COLUMNS, DEFAULT_SEED, distinct_test, distinct_train, grid_feature_columns
-from tabflow.session import fresh_dir
+from tabflow.session import fresh_dir, scratch_root
 from tabflow.sources.csv import read_prediction_lines, read_submission, write_prediction_lines, write_submission
 
 GINI_TREES = 100
@@ -155,6 +155,23 @@ def cleaned_forest_submission(spark: SparkSession, data_dir: str, path: str | No
     return read_submission(spark, path)
 
 
+def submission_forest_curve(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Precision and recall of the submission's kind of forest at every probability it gives to unseen passengers.
+
+    Passengers are cleaned together and divided into two halves by a hash of the id; each half is
+    scored by a forest fitted on the other.
+    """
+    train, _ = cleaned_tables(spark, data_dir)
+    scratch_root(spark)
+    halves = weighted_split(train, ["PassengerId"], seed, (0.5, 0.5), ("a", "b")).select("PassengerId", "label", "features", "side").checkpoint(eager=True)
+    parts = []
+    for side in ("a", "b"):
+        unseen = halves.where(F.col("side") == side).select("label", array_to_vector("features").alias("features"))
+        parts.append(FO.mean_probability(fit_gini(halves.where(F.col("side") != side), seed), unseen).select("label", "probability"))
+    curve = metrics.score_curve(metrics.score_counts(FO.union_all(parts), "probability", "label"))
+    return curve.select("threshold", "tp", "fp", "precision", "recall", F.col("fpr").alias("false_positive_rate"))
+
+
 def doubled_split_overlap(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How optimistic the grid job's validation is: validation rows whose twin copy is in training.
 
