@@ -277,3 +277,30 @@ def test_records_keep_line_breaks_inside_quotes(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     quoted = [",".join('"' + x.replace('"', '""') + '"' if set(x) & set(',"\r\n') else x for x in f) for f in fields]
     assert sorted(got) == sorted(quoted)
+
+
+def plain_combinations(baskets: list[set[str]], least: float) -> dict[tuple, tuple[int, float]]:
+    """Grow sets one ingredient at a time, keeping those that enough recipes hold."""
+    n = len(baskets)
+    single = {(i,): sum(i in b for b in baskets) for i in set().union(*baskets)}
+    level = {s: c for s, c in single.items() if c >= least}
+    names, found = sorted(s[0] for s in level), {}
+    while level:
+        grown = {}
+        for items in level:
+            holding = [b for b in baskets if b.issuperset(items)]
+            for name in names:
+                if name > items[-1] and (count := sum(name in b for b in holding)) >= least:
+                    grown[*items, name] = count
+        found |= grown
+        level = grown
+    return {s: (c, c / n / math.prod(single[i,] / n for i in s)) for s, c in found.items()}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_ingredient_combinations(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    rows = {r.id: {i for i in r.ingredients if i is not None} for r in read_table(spark, data_dir, RECIPE_DOCS).collect()}
+    expected = plain_combinations(list(rows.values()), max(10, 0.01 * len(rows)))
+    got = {tuple(r.ingredients): (r.n_recipes, r.lift) for r in R.ingredient_combinations(spark, data_dir).collect()}
+    assert got.keys() == expected.keys() and all(got[s] == pytest.approx(expected[s]) for s in expected)
