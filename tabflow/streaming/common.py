@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def parquet_stream(spark: SparkSession, path: str, schema: str | StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the parquet files arriving in ``path`` (oldest first)."""
@@ -32,17 +34,22 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, p
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None):
+def state_partitions(spark: SparkSession, n: int | None = None, rocksdb: bool = False):
     """Start stateful queries with ``n`` state partitions (default: the cluster's parallelism).
 
-    A streaming query fixes its number of state partitions in its checkpoint when it first
-    starts; later restarts keep that number whatever the session says.  The session setting is
-    restored once the query has started.
+    A streaming query fixes its number of state partitions and its kind of state store in its
+    checkpoint when it first starts; later restarts keep them whatever the session says.
+    ``rocksdb`` keeps the state on the executors' disks instead of in their memory.  The session's
+    settings are restored once the query has started.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    wanted = {"spark.sql.shuffle.partitions": str(n or spark.sparkContext.defaultParallelism)}
+    if rocksdb:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)

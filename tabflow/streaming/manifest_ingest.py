@@ -1,30 +1,43 @@
 """Streaming ingest of raw manifest CSV lines into the typed passengers table.
 
-Each micro-batch holds whole files (all lines of a file arrive together).  It is parsed and
-validated exactly as the batch ingest does; rejected lines go to ``quarantine/batch_id=N`` and the
-batch's first arrival per PassengerId is merged into ``passengers/batch_id=N``: a row is appended
-only when no earlier batch already holds that passenger from an earlier (or the same) arrival, so a
-resent file adds nothing.  Both writes overwrite their own batch partition, so replaying a
-micro-batch after a failure rewrites the same rows, and the checkpoint makes a restarted query
-continue with the next unseen files.
+Two queries run one after the other.  The first takes whole files (all lines of a file arrive
+together), parses and validates them exactly as the batch ingest does, and writes each micro-batch's
+rejected lines to ``quarantine/batch_id=N`` and its first row per PassengerId to ``arrived/N``.  The
+second reads those rows as a stream and keeps the earliest arrival of every PassengerId as keyed state
+in RocksDB: a row goes to ``passengers/batch_id=N`` only if its passenger is new or arrived earlier
+than the row known so far.  So a resent file adds nothing, and no micro-batch reads what is stored.
+
+All writes overwrite their own batch, so replaying a micro-batch after a failure rewrites the same
+rows, and the checkpoints make restarted queries continue with the next unseen files.  Rows that the
+second query meets again after such a replay are known to it already.
 
 ``read_passengers`` gives the final table: per PassengerId the earliest arrival among the stored
-rows (the merge already keeps one row per id when files arrive in order).
+rows (there is one row per id already when files arrive in order).
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabflow.plans.manifests import INGEST_COLUMNS, PASSENGER_COLUMNS, classify, rejects, valid_passengers
-from tabflow.session import path_exists
-from tabflow.streaming.common import run
+from tabflow.session import make_dir
+from tabflow.streaming.common import parquet_stream, run, state_partitions
 
 LINE_SCHEMA = "file_name string, line_no int, line string, received_at timestamp"
 _ORDER = ["received_at", "file_name", "line_no"]
+_STATE = "received long, file_name string, line_no int"
+_ROW = f"PassengerId long, {_STATE}, fields string"
+
+# Executors run the state function below with pandas alone, without this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _first_per_id(valid: DataFrame) -> DataFrame:
@@ -33,41 +46,49 @@ def _first_per_id(valid: DataFrame) -> DataFrame:
     return best.select("PassengerId", "b.*")
 
 
-def _merge_batch(out_dir: str):
-    typed_root, quarantine_root, staging_root = f"{out_dir}/passengers", f"{out_dir}/quarantine", f"{out_dir}/_classified"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+def _parse_batch(out_dir: str):
+    def parse(batch: DataFrame, batch_id: int) -> None:
         # The parse feeds two writes; it is staged once per micro-batch (overwritten on replay).
-        staged = f"{staging_root}/batch_id={batch_id}"
+        staged = f"{out_dir}/_classified/batch_id={batch_id}"
         classify(batch.dropDuplicates(["file_name", "line_no"])).write.mode("overwrite").parquet(staged)
-        classified = spark.read.parquet(staged)
-        rejects(classified).write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
-        candidates = _first_per_id(valid_passengers(classified))
-        stored = candidates.select(*INGEST_COLUMNS, "received_at")
-        if path_exists(spark, typed_root):
-            # With the schema given, a folder left by a write that was stopped reads as no rows.
-            earlier = (
-                spark.read.schema(T.StructType([*stored.schema.fields, T.StructField("batch_id", T.LongType())]))
-                .option("basePath", typed_root)
-                .parquet(typed_root)
-                .where(F.col("batch_id") < batch_id)
-                .select("PassengerId", F.struct(*_ORDER).alias("_seen"))
-                .join(candidates.select("PassengerId"), "PassengerId", "left_semi")
-                .groupBy("PassengerId")
-                .agg(F.min("_seen").alias("_seen"))
-            )
-            candidates = candidates.join(earlier, "PassengerId", "left").where(
-                F.col("_seen").isNull() | (F.struct(*_ORDER) < F.col("_seen"))
-            ).drop("_seen")
-        candidates.select(*INGEST_COLUMNS, "received_at").write.mode("overwrite").parquet(f"{typed_root}/batch_id={batch_id}")
-
-    return merge
-
-
-def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run the ingest over a stream of manifest lines ``(file_name, line_no, line, received_at)``."""
-    return run(lines.writeStream.foreachBatch(_merge_batch(out_dir)), checkpoint, available_now)
+        classified = batch.sparkSession.read.parquet(staged)
+        rejects(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        first = _first_per_id(valid_passengers(classified))
+        # Between the queries the passenger's own columns travel as one text that state and Python leave alone.
+        fields = F.to_json(F.struct(*[c for c in PASSENGER_COLUMNS if c != "PassengerId"])).alias("fields")
+        first.select("PassengerId", F.unix_micros("received_at").alias("received"), "file_name", "line_no", fields).write.mode("overwrite").parquet(f"{out_dir}/arrived/{batch_id}")
+
+    return parse
+
+
+def _keep_earliest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The passenger's earliest new row, if it comes before the one known so far."""
+    rows = pd.concat(frames).sort_values(["received", "file_name", "line_no"]).head(1)
+    arrival = next(rows[["received", "file_name", "line_no"]].itertuples(index=False, name=None))
+    if not state.exists or arrival < tuple(state.get):
+        state.update(arrival)
+        yield rows
+
+
+def _store_batch(out_dir: str):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        types = valid_passengers(classify(batch.sparkSession.createDataFrame([], LINE_SCHEMA))).select(*PASSENGER_COLUMNS).drop("PassengerId").schema
+        typed = batch.select("PassengerId", F.from_json("fields", types).alias("f"), "file_name", "line_no", F.timestamp_micros("received").alias("received_at"))
+        typed.select("PassengerId", "f.*", "file_name", "line_no", "received_at").write.mode("overwrite").parquet(f"{out_dir}/passengers/batch_id={batch_id}")
+
+    return store
+
+
+def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Run the ingest's two queries over a stream of manifest lines ``(file_name, line_no, line, received_at)``."""
+    spark = lines.sparkSession
+    make_dir(spark, f"{out_dir}/arrived")
+    parsing = run(lines.writeStream.foreachBatch(_parse_batch(out_dir)), f"{checkpoint}/parse", available_now)
+    arrived = parquet_stream(spark, f"{out_dir}/arrived/*", _ROW).groupBy("PassengerId")
+    kept = arrived.applyInPandasWithState(_keep_earliest, _ROW, _STATE, "update", GroupStateTimeout.NoTimeout)
+    with state_partitions(spark, rocksdb=True):
+        storing = run(kept.writeStream.outputMode("update").foreachBatch(_store_batch(out_dir)), f"{checkpoint}/store", available_now)
+    return [parsing, storing]
 
 
 def read_passengers(spark: SparkSession, out_dir: str) -> DataFrame:

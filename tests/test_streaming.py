@@ -81,6 +81,20 @@ def test_manifest_ingest_equals_batch_in_any_batching(spark, odd_dir, scratch):
     assert rows(read_quarantine(spark, out)) == rows(M.manifest_csv_rejects(spark, odd_dir))
 
 
+def test_resent_files_are_known_without_the_stored_table(spark, small_dir, scratch):
+    """Files sent again under other names go to an empty output folder: only the state can tell that nothing is new."""
+    lines = read_table(spark, small_dir, MANIFEST_CSV).select("file_name", "line_no", "line", "received_at")
+    src, cp = f"{scratch}/src", f"{scratch}/cp"
+    lines.write.parquet(src)
+    start_ingest(parquet_stream(spark, src, LINE_SCHEMA), f"{scratch}/first", cp)
+    again = lines.withColumn("file_name", F.concat(F.lit("again/"), "file_name")).withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 90 DAYS"))
+    again.write.mode("append").parquet(src)
+    start_ingest(parquet_stream(spark, src, LINE_SCHEMA), f"{scratch}/second", cp)
+    assert spark.read.parquet(f"{scratch}/first/passengers").count() > 0
+    assert spark.read.parquet(f"{scratch}/second/arrived/*").count() > 0
+    assert spark.read.parquet(f"{scratch}/second/passengers").count() == 0
+
+
 def test_forest_stream_equals_scoring_at_once(spark, small_dir, scratch):
     model_dir = f"{scratch}/model"
     prepare_forest(spark, P.distinct_train(spark, small_dir), model_dir, seed=1)
