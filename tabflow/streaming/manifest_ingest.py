@@ -17,15 +17,9 @@ rows (there is one row per id already when files arrive in order).
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabflow.plans.manifests import INGEST_COLUMNS, PASSENGER_COLUMNS, classify, rejects, valid_passengers
 from tabflow.session import make_dir
@@ -33,11 +27,7 @@ from tabflow.streaming.common import parquet_stream, run, state_partitions
 
 LINE_SCHEMA = "file_name string, line_no int, line string, received_at timestamp"
 _ORDER = ["received_at", "file_name", "line_no"]
-_STATE = "received long, file_name string, line_no int"
-_ROW = f"PassengerId long, {_STATE}, fields string"
-
-# Executors run the state function below with pandas alone, without this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_ROW = "PassengerId long, received long, file_name string, line_no int, fields string"
 
 
 def _first_per_id(valid: DataFrame) -> DataFrame:
@@ -54,20 +44,22 @@ def _parse_batch(out_dir: str):
         classified = batch.sparkSession.read.parquet(staged)
         rejects(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         first = _first_per_id(valid_passengers(classified))
-        # Between the queries the passenger's own columns travel as one text that state and Python leave alone.
+        # Between the queries the passenger's own columns travel as one text.
         fields = F.to_json(F.struct(*[c for c in PASSENGER_COLUMNS if c != "PassengerId"])).alias("fields")
         first.select("PassengerId", F.unix_micros("received_at").alias("received"), "file_name", "line_no", fields).write.mode("overwrite").parquet(f"{out_dir}/arrived/{batch_id}")
 
     return parse
 
 
-def _keep_earliest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The passenger's earliest new row, if it comes before the one known so far."""
-    rows = pd.concat(frames).sort_values(["received", "file_name", "line_no"]).head(1)
-    arrival = next(rows[["received", "file_name", "line_no"]].itertuples(index=False, name=None))
-    if not state.exists or arrival < tuple(state.get):
-        state.update(arrival)
-        yield rows
+def earliest_arrivals(arrived: DataFrame) -> DataFrame:
+    """Passengers of a stream that are new in a micro-batch, or arrived earlier than the row known so far.
+
+    The state holds each passenger's earliest row with the time of the micro-batch that read it.  That
+    time equals the passenger's latest one only if the row was read just now.
+    """
+    row = F.struct("received", "file_name", "line_no", "fields", "read_at")
+    known = arrived.withColumn("read_at", F.current_timestamp()).groupBy("PassengerId").agg(F.min(row).alias("first"), F.max("read_at").alias("latest"))
+    return known.where("first.read_at = latest").select("PassengerId", "first.*")
 
 
 def _store_batch(out_dir: str):
@@ -84,8 +76,7 @@ def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now:
     spark = lines.sparkSession
     make_dir(spark, f"{out_dir}/arrived")
     parsing = run(lines.writeStream.foreachBatch(_parse_batch(out_dir)), f"{checkpoint}/parse", available_now)
-    arrived = parquet_stream(spark, f"{out_dir}/arrived/*", _ROW).groupBy("PassengerId")
-    kept = arrived.applyInPandasWithState(_keep_earliest, _ROW, _STATE, "update", GroupStateTimeout.NoTimeout)
+    kept = earliest_arrivals(parquet_stream(spark, f"{out_dir}/arrived/*", _ROW))
     with state_partitions(spark, rocksdb=True):
         storing = run(kept.writeStream.outputMode("update").foreachBatch(_store_batch(out_dir)), f"{checkpoint}/store", available_now)
     return [parsing, storing]
