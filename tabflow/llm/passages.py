@@ -3,31 +3,33 @@
 All subsequences of a text that have the same smallest shingle hash form a compact window: they
 contain the shingle and reach at most to the next smaller one on either side.  These windows are
 the nodes of the Cartesian tree of the hashes, and only about two in ``length`` positions have one
-that is long enough.  Two texts with a passage in common have windows of equal hash over it.  Where
-enough hash functions agree, the intervals of their windows are joined to one stretch in either
-text, and the stretches are compared shingle by shingle.
+that is long enough.  Where the windows of two hash functions overlap, their intervals are joined to
+one signature, which stands for all subsequences that have both smallest hashes.  Texts with a
+passage in common share such signatures; a short line that many texts share rarely holds both
+hashes.  The stretches around equal signatures are compared shingle by shingle.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm.staging import staged
-from tabflow.llm.text import SHINGLE_WORDS, mix64, row_slices, shingles, words
+from tabflow.llm.staging import likely_members, staged
+from tabflow.llm.text import SHINGLE_WORDS, mix64, row_slices, shingles, span_hashes, words
 
-HASHES = 4
-AGREE = 2
+SIGNATURES = 2  # pairs of hash functions
+MORE_SIGNATURES = 8  # further pairs, for what the earliest document of a signature does not explain
 MIN_WORDS = 50
 SIMILARITY = 0.8
 ROUND = 64  # stretches of first occurrences are widened to this many shingles, so that many readers share one
+WINDOW = "key long, doc_id long, at int, before int, after int, lead boolean"
 PASSAGE = "doc_id long, first_doc_id long, begin_word int, end_word int, similarity double"
 _SEEDS = np.uint64(0x8CB92BA72F3D8DD7)
+_JOIN = np.uint64(0xA0761D6478BD642F)
 
 
 def compact_windows(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,18 +64,58 @@ def compact_windows(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple
     return own, at - first[own], begin - first[own], end - first[own]
 
 
+def signatures(hashes: np.ndarray, first: np.ndarray, length: int, pairs: range) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, key, place, and first and last place of the joined compact windows, for each pair of hash functions."""
+    for pair in pairs:
+        sides = []
+        for seed in (2 * pair, 2 * pair + 1):
+            own_hashes = mix64(hashes ^ mix64(_SEEDS + np.full(1, seed, np.uint64)))
+            own, at, begin, end = compact_windows(own_hashes, first, length)
+            # The first run of ``length`` that has this smallest hash; the next window's run ends the range.
+            run = first[own] + np.maximum(begin, at - length + 1)
+            sides.append((run, own, at, begin, end, own_hashes[first[own] + at]))
+        runs = np.union1d(sides[0][0], sides[1][0])
+        a, b = ([column[np.searchsorted(side[0], runs, "right") - 1] for column in side[1:]] for side in sides)
+        yield a[0], mix64(a[4] * _JOIN + b[4] + np.uint64(pair)), a[1], np.maximum(a[2], b[2]), np.minimum(a[3], b[3])
+
+
+def _batch(ids: np.ndarray, key: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``WINDOW``; ``lead`` marks the first place of a key in its document."""
+    lead = np.zeros(key.size, bool)
+    order = np.lexsort((at, key, ids))
+    lead[order] = np.append(True, (np.diff(ids[order]) != 0) | (key[order][1:] != key[order][:-1]))[: key.size]
+    places = {"at": at, "before": at - begin, "after": end - at}
+    return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "doc_id": ids} | {n: v.astype(np.int32) for n, v in places.items()} | {"lead": lead})
+
+
 def _windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), batch["text"].to_pylist()
             for lo, hi in row_slices(texts):
-                found, first = shingles(words(texts[lo:hi]))
-                for seed in range(HASHES):
-                    hashes = mix64(found ^ mix64(_SEEDS + np.full(1, seed, np.uint64)))
-                    own, at, begin, end = compact_windows(hashes, first, length)
-                    key = hashes[first[own] + at].view(np.int64)
-                    columns = {"key": key, "doc_id": ids[lo + own], "seed": np.full(own.size, seed, np.int8), "at": at.astype(np.int32)}
-                    yield pa.RecordBatch.from_pydict(columns | {"before": (at - begin).astype(np.int32), "after": (end - at).astype(np.int32)})
+                for own, *columns in signatures(*shingles(words(texts[lo:hi])), length, range(SIGNATURES)):
+                    yield _batch(ids[lo + own], *columns)
+
+    return run
+
+
+def _closer_windows(length: int):
+    """Keys of the stretches in ``wanted``: the hash of every run of ``length``, and further signatures."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "wanted")), strict=True):
+                hashes, first = shingles(words([text]))
+                edges = np.zeros(hashes.size + 1, np.int64)
+                for stretch in wanted:
+                    edges[min(stretch["begin"], hashes.size)] += 1  # rows that repeat an id may have a shorter text
+                    edges[min(stretch["end"] + 1, hashes.size)] -= 1
+                inside = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
+                at = np.flatnonzero(inside[length:] - inside[:-length] == length)
+                yield _batch(np.full(at.size, doc_id), span_hashes(hashes, at, at + length), at, at, at + length - 1)
+                for _, key, at, begin, end in signatures(hashes, first, length, range(SIGNATURES, SIGNATURES + MORE_SIGNATURES)):
+                    held = inside[at + 1] > inside[at]
+                    yield _batch(np.full(held.sum(), doc_id), key[held], at[held], begin[held], end[held])
 
     return run
 
@@ -109,10 +151,23 @@ def common_stretches(own: np.ndarray, other: np.ndarray, length: int, similarity
     return out
 
 
-def _merged(pairs: DataFrame) -> DataFrame:
-    """One row for each pair of documents: the stretches that hold all its windows, its hashes and its last turn."""
-    ends = [f(c).alias(c) for f, c in ((F.min, "begin"), (F.max, "end"), (F.min, "b"), (F.max, "e"), (F.bit_or, "seeds"), (F.max, "turn"))]
-    return pairs.groupBy("doc_id", "first_doc_id").agg(*ends)
+def _ranges(rows: DataFrame, begin: str, end: str) -> DataFrame:
+    """The stretches of each document as one list, ``wanted``."""
+    return rows.groupBy("doc_id").agg(F.collect_set(F.struct(F.col(begin).alias("begin"), F.col(end).alias("end"))).alias("wanted"))
+
+
+def _earliest(windows: DataFrame) -> DataFrame:
+    """The earliest document of each key that several documents have, and the key's first place there."""
+    one = F.when(F.col("lead"), F.col("doc_id"))
+    keys = windows.groupBy("key").agg(F.min("doc_id").alias("first_doc_id"), F.min_by("at", one).alias("one_at"), F.max("doc_id").alias("high"))
+    return keys.filter("first_doc_id < high").drop("high")
+
+
+def _pairs(shared: DataFrame) -> DataFrame:
+    """One row for each document and earliest document: the stretches that hold all windows they share."""
+    ends = [F.min(F.expr("at - before")).alias("begin"), F.max(F.expr("at + after")).alias("end")]
+    ones = [F.min(F.expr("greatest(one_at - before, 0)")).alias("b"), F.max(F.expr("one_at + after")).alias("e")]
+    return shared.filter("first_doc_id < doc_id").groupBy("doc_id", "first_doc_id").agg(*ends, *ones)
 
 
 def _compared(docs: DataFrame, pairs: DataFrame, length: int, similarity: float) -> DataFrame:
@@ -121,8 +176,8 @@ def _compared(docs: DataFrame, pairs: DataFrame, length: int, similarity: float)
     names = "own_b", "own_e", "b", "e"
     pairs = pairs.select("doc_id", "first_doc_id", "begin", "end", *(w.cast("int").alias(n) for w, n in zip(wide, names, strict=True)))
     wanted = pairs.select("doc_id", "own_b", "own_e").union(pairs.select("first_doc_id", "b", "e")).distinct()
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("own_b").alias("begin"), F.col("own_e").alias("end"))).alias("wanted"))
-    slices = docs.join(wanted, "doc_id").mapInArrow(_slices, "doc_id long, begin int, end int, hashes binary")
+    wanted = staged(_ranges(wanted, "own_b", "own_e"), "wanted-stretches")
+    slices = likely_members(docs, wanted, "doc_id").join(wanted, "doc_id").mapInArrow(_slices, "doc_id long, begin int, end int, hashes binary")
     slices = staged(slices.dropDuplicates(["doc_id", "begin", "end"]), "passage-slices")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,45 +205,31 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     the first document.  A passage that several documents hold comes once for each but the first.
     Repeats inside one document, null and short texts and rows without an id give no rows.
 
-    Every window is tried with the earliest document that has its key.  Those that no passage found
-    covers go on to the next ones, twice as many in each turn, until a passage covers them or no
-    earlier document is left.  Windows that are covered already stay there for later documents.
+    Every signature leads to the earliest document that has it.  Where that one holds too little of the
+    passage, all documents with the signature are dealt anew: by every run of ``min_words`` words, so
+    that no exact repeat is lost to it, and by further signatures for the others.
     """
     length = min_words - SHINGLE_WORDS + 1
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    windows = staged(docs.mapInArrow(_windows(length), "key long, doc_id long, seed byte, at int, before int, after int"), "passage-windows")
-    keys = windows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    windows = staged(windows.join(keys.filter("low < high").select("key", "n"), "key"), "shared-windows")
-    order = F.row_number().over(Window.partitionBy("key").orderBy("doc_id", "at"))
-    reading = windows.withColumn("seeds", F.expr("1 << seed"))
-    seen = passages = None
-    for turn in itertools.count():
-        # The limit on the place holds before rows are dealt by key, so a key of many documents sends few rows.
-        few = 2 << turn
-        ones = windows.filter(F.col("n") > few // 2).withColumn("place", order).filter((F.col("place") < few) & (F.col("place") >= few // 2))
-        ones = ones.select("key", F.col("doc_id").alias("first_doc_id"), *(F.col(c).alias(f"one_{c}") for c in ("at", "before", "after")))
-        before, after = F.least("before", "one_before"), F.least("after", "one_after")
-        ends = [(F.col(at) + x).cast("int").alias(name) for at, x, name in (("at", -before, "begin"), ("at", after, "end"), ("one_at", -before, "b"), ("one_at", after, "e"))]
-        found = reading.join(ones, "key").filter("first_doc_id < doc_id").select("doc_id", "first_doc_id", *ends, "seeds", F.lit(turn).alias("turn"))
-        # Hashes that agree count from all turns, as each may have had other documents to try before.
-        pairs = found if seen is None else _merged(found).unionByName(seen)
-        seen = staged(_merged(pairs), "passage-pairs")
-        fresh = seen.filter(F.col("turn") == turn)
-        if fresh.isEmpty():
-            break
-        ready = fresh.filter((F.bit_count("seeds") >= AGREE) & (F.col("end") - F.col("begin") + 1 >= length))
-        new = staged(_compared(docs, ready, length, similarity), "passages")
-        passages = new if passages is None else passages.join(ready, ["doc_id", "first_doc_id"], "left_anti").unionByName(new)
-        ranges = new.groupBy("doc_id").agg(F.collect_list(F.struct("begin_word", (F.col("end_word") - SHINGLE_WORDS).alias("last"))).alias("ranges"))
-        reading = reading.filter(F.col("n") > few).join(ranges, "doc_id", "left").filter("ranges is null or not exists(ranges, r -> at between r.begin_word and r.last)")
-        # A passage that goes on where a found one ends has few windows left, so one hash is enough there.
-        beside = F.expr("coalesce(exists(ranges, r -> at - before <= r.last and at + after >= r.begin_word), false)")
-        reading = staged(reading.withColumn("seeds", F.when(beside, F.col("seeds").bitwiseOR(1 << HASHES)).otherwise(F.col("seeds"))).drop("ranges"), "open-windows")
-    if passages is None:
-        return docs.sparkSession.createDataFrame([], PASSAGE)
-    held = passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc_id", "begin_word", "end_word")).alias("held"))
-    again = F.expr("exists(held, h -> h.first_doc_id < first_doc_id and h.begin_word <= begin_word and h.end_word >= end_word)")
-    return passages.join(held, "doc_id").filter(~again).drop("held")
+    windows = docs.mapInArrow(_windows(length), WINDOW)
+    keys = staged(_earliest(windows), "shared-keys")
+    # The windows are computed again, as most have a key of their own and need not be kept.
+    shared = staged(likely_members(windows, keys, "key").join(keys, "key").drop("lead"), "shared-windows")
+    passages = staged(_compared(docs, _pairs(shared), length, similarity), "passages")
+
+    found = _ranges(passages.withColumn("last", F.col("end_word") - SHINGLE_WORDS), "begin_word", "last")
+    unexplained = shared.filter("first_doc_id < doc_id").join(found, "doc_id", "left").filter("wanted is null or not exists(wanted, w -> at between w.begin and w.end)")
+    near = shared.join(unexplained.select("key").distinct(), "key")
+    near = near.select("doc_id", F.expr(f"at - least(before, {length - 1})").alias("begin"), F.expr(f"at + least(after, {length - 1})").alias("end"))
+    wanted = staged(_ranges(near, "begin", "end"), "unexplained")
+    closer = staged(likely_members(docs, wanted, "doc_id").join(wanted, "doc_id").mapInArrow(_closer_windows(length), WINDOW), "closer-windows")
+    more = _pairs(closer.join(_earliest(closer), "key"))
+    passages = passages.unionByName(_compared(docs, staged(more, "closer-pairs"), length, similarity))
+
+    held = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_doc_id", "begin_word", "end_word")).alias("held"))
+    again = """exists(held, h -> h.begin_word <= begin_word and h.end_word >= end_word and (h.first_doc_id < first_doc_id
+        or h.first_doc_id = first_doc_id and h.end_word - h.begin_word > end_word - begin_word))"""
+    return passages.join(held, "doc_id").filter(f"not {again}").drop("held").dropDuplicates(["doc_id", "first_doc_id", "begin_word", "end_word"])
 
 
 def without_words(text: str, ranges: list[tuple[int, int]]) -> str | None:
