@@ -104,18 +104,23 @@ def _closer_windows(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "wanted")), strict=True):
-                hashes, first = shingles(words([text]))
-                edges = np.zeros(hashes.size + 1, np.int64)
-                for stretch in wanted:
-                    edges[min(stretch["begin"], hashes.size)] += 1  # rows that repeat an id may have a shorter text
-                    edges[min(stretch["end"] + 1, hashes.size)] -= 1
-                inside = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
-                at = np.flatnonzero(inside[length:] - inside[:-length] == length)
-                yield _batch(np.full(at.size, doc_id), span_hashes(hashes, at, at + length), at, at, at + length - 1)
-                for _, key, at, begin, end in signatures(hashes, first, length, range(SIGNATURES, SIGNATURES + MORE_SIGNATURES)):
-                    held = inside[at + 1] > inside[at]
-                    yield _batch(np.full(held.sum(), doc_id), key[held], at[held], begin[held], end[held])
+            ids, texts = batch["doc_id"].to_numpy(), batch["text"].to_pylist()
+            for lo, hi in row_slices(texts):
+                hashes, first = shingles(words(texts[lo:hi]))
+                lists = batch["wanted"].slice(lo, hi - lo)
+                row, stretches = np.repeat(np.arange(hi - lo), lists.value_lengths().to_numpy()), lists.flatten()
+                # Rows that repeat an id may have a shorter text than the one that the stretches are from.
+                begin, end = (np.minimum(first[row] + stretches.field(k).to_numpy() + k, first[row + 1]) for k in (0, 1))
+                inside = np.cumsum(np.bincount(begin, minlength=hashes.size + 1) - np.bincount(end, minlength=hashes.size + 1)) > 0
+                place = np.flatnonzero(inside)
+                own = np.searchsorted(first, place, "right") - 1
+                starts = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(own, prepend=-1) != 0))
+                pieces = np.append(starts, place.size)
+                doc_id, place, part = ids[lo + own], place - first[own], hashes[place]
+                at = np.flatnonzero(np.repeat(pieces[1:], np.diff(pieces)) - np.arange(place.size) >= length)
+                yield _batch(doc_id[at], span_hashes(part, at, at + length), place[at], place[at], place[at] + length - 1)
+                for piece, key, *places in signatures(part, pieces, length, range(SIGNATURES, SIGNATURES + MORE_SIGNATURES)):
+                    yield _batch(doc_id[starts[piece]], key, *(place[starts[piece]] + x for x in places))
 
     return run
 

@@ -126,6 +126,18 @@ def test_passages_are_found_behind_an_earlier_part_of_them(spark):
     assert sorted(tuple(r)[:4] for r in found) == [(k + 2, k + 1, 60, 110) for k in range(0, 90, 3)]
 
 
+def test_changed_passages_are_found(spark):
+    """Made-up passages of 80 words, one word in 40 changed, against a direct comparison of their shingles."""
+    rows = []
+    for k in range(0, 400, 2):
+        passage = some_words(k, 80)
+        changed = [*passage[: 20 + k % 7], "other", *passage[21 + k % 7 : 60], "word", *passage[61:]]
+        rows += [(k + j, " ".join(some_words(5000 + k + j, 70) + p + some_words(9000 + k + j, 70))) for j, p in enumerate((passage, changed))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.first_doc_id == r.doc_id - 1 and 70 <= r.begin_word < r.end_word <= 150 for r in found)
+    assert len({r.doc_id for r in found}) >= 0.95 * 200
+
+
 def test_mix_meets_its_budgets(spark, docs, empty):
     rows = [(i, " ".join(["w"] * (1 + i % 50)), "xx", "small" if i < 20 else "large", 0, "x") for i in range(600)]
     table = spark.createDataFrame(rows, SCHEMA)
