@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.components import components
-from tabflow.llm.staging import staged
+from tabflow.llm.staging import likely_members, staged
 from tabflow.llm.text import mix64, row_slices, shingles, span_hashes, words
 
 SIZE = 64
@@ -200,7 +200,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = texts.select("id", F.explode("bands").alias("bucket"))
     buckets = staged(members.join(members.groupBy("bucket").count().filter("count > 1"), "bucket").select("bucket", "id"), "buckets")
     wanted = buckets.select("id").distinct()
-    sources = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id")
+    sources = likely_members(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), wanted, "id").join(wanted, "id")
     elements = staged(sources.mapInArrow(_shingle_sets, "id long, size long, elements binary").dropDuplicates(["id"]), "shingles")
     joined = joined_texts(buckets, elements, similarity)
     classes = texts.select("k1", "k2", "id").join(joined, "id", "left").select("k1", "k2", F.coalesce("component", "id").alias("class"))
