@@ -107,12 +107,12 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """
     distance = float(np.sqrt(2 - 2 * cosine))
     ordered = staged(_sequence(vectors, distance), "sequence")
-    packed = staged(pack(ordered, "block", {"unit": np.float64, "id": np.int64, "copies": np.int64}), "blocks")
     ends = [F.array(*(f(F.get("along", F.lit(d))) for d in range(DIRECTIONS))).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))]
     boxes = staged(ordered.groupBy("block").agg(*ends), "boxes")
-    pairs = close_intervals(boxes, packed.count(), distance)
+    partners = close_intervals(boxes, boxes.count(), distance).groupBy(F.col("i").alias("block")).agg(F.collect_list("j").alias("partners"))
+    packed = staged(pack(ordered, "block", {"unit": np.float64, "id": np.int64, "copies": np.int64}).join(partners, "block"), "blocks")
     names = ("width", "unit", "id", "copies")
-    left = packed.select(F.col("block").alias("i"), *(F.col(c).alias(f"{c}_i") for c in names))
+    left = packed.select(F.col("block").alias("i"), "partners", *(F.col(c).alias(f"{c}_i") for c in names))
     right = packed.select(F.col("block").alias("j"), *(F.col(c).alias(f"{c}_j") for c in names))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +133,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                 parts.append((ids[1][columns], copies[0][rows] @ linked, reached[1]))
             yield from (pa.RecordBatch.from_pydict({"id": a, "links": b.astype(np.int64), "reached": c}) for a, b, c in parts)
 
-    tasks = max(1, pairs.count())
-    return pair_blocks(pairs, left, right, tasks).mapInArrow(link, "id long, links long, reached long")
+    pairs = pair_blocks(left, right, F.array_contains("partners", F.col("j"))).drop("partners")
+    return pairs.mapInArrow(link, "id long, links long, reached long")
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:

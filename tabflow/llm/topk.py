@@ -73,17 +73,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer rows if there are fewer.
     """
 
-    def blocks(rows: DataFrame, size: int, name: str, other: str) -> tuple[DataFrame, int]:
+    def blocks(rows: DataFrame, size: int, other: str) -> DataFrame:
         rows = staged(rows.select("vec_id", "codes").dropna().distinct(), "vectors")
         count = max(1, -(-rows.count() // size))
-        numbered = rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)))
-        packed = pack(numbered, name, {"codes": np.int64, "vec_id": np.int64})
-        return packed.select(name, *(F.col(c).alias(f"{other}{c}") for c in ("width", "codes", "vec_id"))), count
+        numbered = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
+        packed = staged(pack(numbered, "block", {"codes": np.int64, "vec_id": np.int64}), "blocks")
+        return packed.select(*(F.col(c).alias(f"{other}{c}") for c in ("width", "codes", "vec_id")))
 
-    left, many = blocks(vectors, BLOCK_ROWS, "i", "")
-    right, some = blocks(queries, QUERY_ROWS, "j", "query_")
     # Every block of queries meets every block of vectors: the query set is searched against all rows.
-    pairs = vectors.sparkSession.range(many * some).select((F.col("id") % many).alias("i"), F.floor(F.col("id") / many).alias("j"))
+    pairs = pair_blocks(blocks(vectors, BLOCK_ROWS, ""), blocks(queries, QUERY_ROWS, "query_"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -99,7 +97,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             query, vec, score = (np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found, strict=True) if found else [[]] * 3))
             yield pa.RecordBatch.from_pydict({"query_id": query, "vec_id": vec, "score": score})
 
-    found = pair_blocks(pairs, left, right, many * some).mapInArrow(search, "query_id long, vec_id long, score long")
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.filter("query_id <> vec_id").withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

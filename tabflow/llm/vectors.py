@@ -51,12 +51,13 @@ def unpack(value: bytes, dtype: type, width: int = 0) -> np.ndarray:
     return flat.reshape(-1, width) if width else flat
 
 
-def pair_blocks(pairs: DataFrame, left: DataFrame, right: DataFrame, tasks: int) -> DataFrame:
-    """Join packed blocks to the pairs ``(i, j)`` of their numbers, and deal the pairs out evenly.
+def pair_blocks(left: DataFrame, right: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Every packed block of ``left`` beside every one of ``right``, or only the pairs that are ``wanted``.
 
-    ``left`` has the column ``i`` and ``right`` the column ``j``; their other columns must differ.
+    Both are tables read from files, where each task fetches its blocks: a pair is never shuffled, so
+    the disk needed grows with the blocks and not with their pairs.  Column names must differ.
     """
-    return pairs.join(left, "i").join(right, "j").repartition(tasks, "i", "j")
+    return left.hint("shuffle_replicate_nl").join(right, F.lit(True) if wanted is None else wanted)
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.llm import similar_vectors, topk, urls, warc
+from tabflow.llm import similar_vectors, topk, urls, vectors, warc
+from tabflow.llm.staging import staged
 
 NAN, INF = float("nan"), float("inf")
 
@@ -37,6 +38,28 @@ def test_top_k_equals_brute_force(spark, rows):
     assert got == sorted(expected)
 
 
+def test_pairs_of_blocks_are_not_shuffled(spark):
+    """What is written to disk must grow with the blocks, not with their pairs."""
+    left, right = (staged(spark.range(6).select(F.col("id").alias(name), F.lit(b"block").alias(f"data_{name}")), "blocks") for name in "ij")
+    pairs = vectors.pair_blocks(left, right, F.col("i") <= F.col("j"))
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.i, r.j) for r in pairs.collect()) == [(i, j) for i in range(6) for j in range(i, 6)]
+
+
+def test_groups_and_top_k_do_not_depend_on_the_blocks(spark, rows, monkeypatch):
+    table = spark.createDataFrame(rows[0], "vec_id long, embedding array<double>")
+    codes = table.select("vec_id", topk.integer_codes(F.col("embedding")).alias("codes"))
+
+    def found():
+        return [sorted(tuple(r) for r in df.collect()) for df in (similar_vectors.similar_vectors(table), topk.top_k(codes, codes.filter("vec_id % 3 = 0"), 5))]
+
+    whole = found()
+    monkeypatch.setattr(similar_vectors, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 8)
+    assert found() == whole
+
+
 def test_vector_groups_equal_brute_force(spark, rows):
     good, bad = rows
     got = {r.vec_id: tuple(r)[1:] for r in similar_vectors.similar_vectors(spark.createDataFrame([*good, *bad], "vec_id long, embedding array<double>")).collect()}
