@@ -71,6 +71,28 @@ def test_most_cells_are_skipped_on_clustered_points(spark):
     assert [r.neighbor_id for r in found.orderBy("point_id").collect()] == expected.tolist()
 
 
+def test_search_writes_no_more_than_its_points(spark, monkeypatch):
+    """Overlapping points, where every query has to look at most cells: none is stored again for each of them."""
+    draw = np.random.default_rng(4)
+    points = spark.createDataFrame([(i, i % 3, draw.normal(size=12).tolist()) for i in range(3000)], "point_id long, label int, vec array<double>")
+    found = {(r.point_id, r.neighbor_id) for r in N.nearest_other(points, block_rows=50).collect()}
+    x = np.array([r.vec for r in points.orderBy("point_id").collect()])
+    away = np.linalg.norm(x[:, None] - x[None], axis=2)
+    np.fill_diagonal(away, np.inf)
+    assert found == set(enumerate(away.argmin(axis=1).tolist()))
+    written = []
+    checkpoint = type(points).checkpoint
+
+    def counted(df, eager=True):
+        done = checkpoint(df, eager)
+        written.append(done.count())
+        return done
+
+    monkeypatch.setattr(type(points), "checkpoint", counted)
+    plan = N.candidates(points, points)._jdf.queryExecution().executedPlan().toString()
+    assert sum(written) <= 3 * 3000 and "Exchange" not in plan
+
+
 def test_searches_without_points(spark):
     train = spark.createDataFrame([(1, 0, [1.0])], "point_id long, label int, vec array<double>")
     none = train.where("false")
