@@ -93,6 +93,19 @@ def test_search_writes_no_more_than_its_points(spark, monkeypatch):
     assert sum(written) <= 3 * 3000
 
 
+def test_each_task_reads_its_share_of_points_once(spark):
+    """Points far from zero that lie close together, among them an infinite one: pairs of blocks are never rows of a join."""
+    draw = np.random.default_rng(5)
+    x = 1e6 + draw.normal(size=(900, 6))
+    x[7, 2] = np.inf
+    points = spark.createDataFrame([(i, i % 3, v.tolist()) for i, v in enumerate(x)], "point_id long, label int, vec array<double>")
+    found = N.candidates(points.where("point_id <> 7"), points, 2, block_rows=100)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    away = np.linalg.norm(x[:, None] - x[None], axis=2)
+    expected = {(i, j) for i in range(900) if i != 7 for j in np.argsort(away[i])[:2].tolist()}
+    assert expected <= {(r.point_id, r.neighbor_id) for r in found.collect()}
+
+
 def test_searches_without_points(spark):
     train = spark.createDataFrame([(1, 0, [1.0])], "point_id long, label int, vec array<double>")
     none = train.where("false")
