@@ -76,19 +76,20 @@ SELECT count(*) AS n_recipes, count(DISTINCT cuisine) AS n_cuisines, count(*) FI
 
 
 def _mentions(df: DataFrame, keep: list[str]) -> DataFrame:
-    """``(keep..., id, ingredient, n)``: each recipe's non-null ingredients with their repeat count.
+    """``(keep..., ingredient, first)``: every non-null ingredient of each recipe; ``first`` is false for its repeats there.
 
-    ``df`` is already partitioned by id after de-duplication, so grouping by ``(id, ingredient)``
-    reuses that partitioning and needs no further shuffle.
+    Repeats are told apart inside the recipe's own sorted list, so no task has to remember every
+    recipe and ingredient it has seen.
     """
-    exploded = df.select(*keep, "id", F.explode("ingredients").alias("ingredient")).where(F.col("ingredient").isNotNull())
-    return exploded.groupBy(*keep, "id", "ingredient").agg(F.count(F.lit(1)).alias("n"))
+    ordered = df.select(*keep, F.sort_array(F.array_compact("ingredients")).alias("_names"))
+    first = F.transform("_names", lambda x, i: F.struct(x.alias("ingredient"), ((i == 0) | (F.get("_names", i - 1) != x)).alias("first")))
+    return ordered.select(*keep, F.inline(first))
 
 
 def ingredient_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipes holding each ingredient name, and its mentions with repeats."""
-    per_recipe = _mentions(distinct_recipes(spark, data_dir), [])
-    return per_recipe.groupBy("ingredient").agg(F.count(F.lit(1)).alias("n_recipes"), F.sum("n").alias("n_mentions"))
+    mentions = _mentions(distinct_recipes(spark, data_dir), [])
+    return mentions.groupBy("ingredient").agg(F.count_if("first").alias("n_recipes"), F.count(F.lit(1)).alias("n_mentions"))
 
 
 INGREDIENT_DOCUMENT_FREQUENCY_SQL = f"""
@@ -104,7 +105,7 @@ def top_ingredients_per_cuisine(spark: SparkSession, data_dir: str, k: int = TOP
     at most one row per ingredient of a cuisine, however many recipes the cuisine has.
     """
     df = distinct_recipes(spark, data_dir).where(F.col("cuisine").isNotNull())
-    counts = _mentions(df, ["cuisine"]).groupBy("cuisine", "ingredient").agg(F.count(F.lit(1)).alias("n_recipes"))
+    counts = _mentions(df, ["cuisine"]).where("first").groupBy("cuisine", "ingredient").agg(F.count(F.lit(1)).alias("n_recipes"))
     order = Window.partitionBy("cuisine").orderBy(F.desc("n_recipes"), F.asc("ingredient"))
     ranked = counts.select("cuisine", F.row_number().over(order).cast("int").alias("rank"), "ingredient", "n_recipes")
     return ranked.where(F.col("rank") <= k)

@@ -4,6 +4,7 @@ and quote-aware splitting against a direct character-by-character parser."""
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -304,3 +305,18 @@ def test_ingredient_combinations(spark, request, which):
     expected = plain_combinations(list(rows.values()), max(10, 0.01 * len(rows)))
     got = {tuple(r.ingredients): (r.n_recipes, r.lift) for r in R.ingredient_combinations(spark, data_dir).collect()}
     assert got.keys() == expected.keys() and all(got[s] == pytest.approx(expected[s]) for s in expected)
+
+
+@pytest.mark.parametrize("job", [R.ingredient_document_frequency], ids=lambda j: j.__name__)
+def test_repeats_are_counted_inside_a_recipe(spark, tmp_path, job):
+    """No task keeps a count for every recipe and ingredient: the recipes' ids are only used to drop copies."""
+    rows = [(1, "x", ["salt", None, "oil", "salt"]), (1, "x", ["salt", None, "oil", "salt"]), (2, "x", ["salt"]), (3, None, ["oil", "oil"]), (4, "x", [])]
+    spark.createDataFrame(rows, "id long, cuisine string, ingredients array<string>").write.parquet(f"{tmp_path}/recipe_docs.parquet")
+    found = job(spark, str(tmp_path))
+    expected = {
+        "ingredient_document_frequency": {("salt", 2, 3), ("oil", 2, 3)},
+        "top_ingredients_per_cuisine": {("x", 1, "salt", 2), ("x", 2, "oil", 1)},
+    }
+    assert {tuple(r) for r in found.collect()} == expected[job.__name__]
+    keys = re.findall(r"keys=\[([^\]]*)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("id#" in k and "ingredient#" in k for k in keys)
