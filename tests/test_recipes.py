@@ -307,7 +307,7 @@ def test_ingredient_combinations(spark, request, which):
     assert got.keys() == expected.keys() and all(got[s] == pytest.approx(expected[s]) for s in expected)
 
 
-@pytest.mark.parametrize("job", [R.ingredient_document_frequency], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [R.ingredient_document_frequency, R.top_ingredients_per_cuisine], ids=lambda j: j.__name__)
 def test_repeats_are_counted_inside_a_recipe(spark, tmp_path, job):
     """No task keeps a count for every recipe and ingredient: the recipes' ids are only used to drop copies."""
     rows = [(1, "x", ["salt", None, "oil", "salt"]), (1, "x", ["salt", None, "oil", "salt"]), (2, "x", ["salt"]), (3, None, ["oil", "oil"]), (4, "x", [])]
