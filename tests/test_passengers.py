@@ -227,3 +227,26 @@ def test_statistics_from_value_counts_equal_built_in_ones(spark):
     assert mode(df, "x").first()[0] == df.agg(F.mode("x", True)).first()[0]
     nothing = df.where("x is null")
     assert mode(nothing, "x").first()[0] is None and group_medians(nothing, "x", []).first()[0] is None
+
+
+def test_submission_is_sorted_by_many_tasks(spark, tmp_path, monkeypatch):
+    """One sorted file, whose writing task is given ranges that others have sorted."""
+    from tabflow.sources.csv import write_submission
+
+    sorted_by, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def counted(df, eager=True):
+        done = checkpoint(df, eager)
+        sorted_by.append(done.rdd.getNumPartitions())
+        return done
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_submission(spark.range(3000).select(((F.col("id") * 7) % 3000).alias("PassengerId"), (F.col("id") % 2).alias("Survived")), f"{tmp_path}/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (file,) = (tmp_path / "out").glob("part-*")
+    lines = file.read_bytes().decode().split("\r\n")
+    assert lines[0] == "PassengerId,Survived" and [int(x.split(",")[0]) for x in lines[1:-1]] == list(range(3000))
+    assert sorted_by and sorted_by[0] > 1
