@@ -31,3 +31,23 @@ def test_only_values_near_the_middle_are_ranked(spark):
     df = spark.range(200_000).select(F.xxhash64("id").cast("double").alias("v"))
     near = impute.values_near_middle(df, "v", []).collect()
     assert len(near) < 1000 and sum(r._n for r in near) > 99_000
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plan joins as for tables that are too large to be sent to every task."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {n: spark.conf.get(n, None) for n in names}
+    for n in names:
+        spark.conf.set(n, "-1")
+    yield
+    for n, value in before.items():
+        spark.conf.unset(n) if value is None else spark.conf.set(n, value)
+
+
+@pytest.mark.parametrize("approx", [True, False])
+def test_filling_does_not_gather_a_class_in_one_task(spark, large_tables, approx):
+    df = spark.range(0, 4000, 1, 8).selectExpr("id", "id % 2 AS g", "if(id % 10 = 0, null, cast(id AS double)) AS v")
+    filled = impute.fill_group_median(df, "v", ["g"], approx)
+    tasks = filled.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count("v").alias("known")).collect()
+    assert [(r.n, r.known) for r in tasks] == [(500, 500)] * 8
