@@ -51,3 +51,9 @@ def test_filling_does_not_gather_a_class_in_one_task(spark, large_tables, approx
     filled = impute.fill_group_median(df, "v", ["g"], approx)
     tasks = filled.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count("v").alias("known")).collect()
     assert [(r.n, r.known) for r in tasks] == [(500, 500)] * 8
+
+
+def test_ranking_does_not_gather_a_class_in_one_task(spark, large_tables):
+    df = spark.range(0, 4000, 1, 8).selectExpr("id % 2 AS g", "cast(id AS double) AS v")
+    plan = impute.values_near_middle(df, "v", ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
