@@ -14,7 +14,6 @@ neighbours.  The ids equal those of the SentencePiece library.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,7 +30,7 @@ UNIGRAM = 1
 _STEP = np.uint64(0x9E3779B97F4A7C55)
 _SIEVE = 1 << 20
 _PAIRS = 1 << 21
-_REMEMBERED = 600_000
+_REMEMBERED = 200_000
 
 
 @dataclass
@@ -268,10 +267,11 @@ def encode_words(model: PieceModel, distinct: list[str]) -> tuple[np.ndarray, np
 
 def encode(model: PieceModel, texts: list[str | None]) -> pa.ListArray:
     """Piece ids of each text; null stays null and an empty text has none."""
-    # A word keeps the spaces before it; the model puts one before the text.
-    words = [re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-    counts = np.fromiter(map(len, words), np.int64, len(words))
-    flat = pa.array([w for own in words for w in own], pa.string()).dictionary_encode()
+    # A word keeps the spaces before it; the model puts one before the text.  As no plain space is left, it can part the words.
+    marked = pc.binary_join_element_wise(SPACE, pc.replace_substring(pa.array([t or None for t in texts], pa.string()), " ", SPACE), "")
+    words = pc.split_pattern(pc.replace_substring_regex(marked, f"([^{SPACE}]){SPACE}", rf"\1 {SPACE}"), " ")
+    counts = pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False)
+    flat = words.flatten().dictionary_encode()
     index = model.words(flat.dictionary.to_pylist())[flat.indices.to_numpy()]
     ids, sizes = model.word_ids, model.word_sizes
     start = np.concatenate([[0], np.cumsum(sizes)])
@@ -306,7 +306,7 @@ def encode_documents(docs: DataFrame, model_path: str, check: bool = False) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in row_slices(batch["text"].to_pylist(), 4 << 20):
+            for begin, end in list(row_slices(batch["text"].to_pylist(), 2 << 20)):  # a list, so that the texts are let go
                 part = batch.slice(begin, end - begin)
                 texts = part["text"].to_pylist()
                 columns = [ids := encode(shared.value, texts)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -200,3 +201,13 @@ def test_word_count_splits_at_ascii_space_only(spark):
     texts = ["a b\tc", "a b", "", None, " x "]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", mixing.word_count(F.col("text")).alias("n")).collect()
     assert [r.n for r in rows] == [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
+
+
+def test_encoding_makes_no_python_string_of_every_word():
+    model, text = pieces.read_model(pieces.default_model()), "to be or not to be " * 50_000
+    pieces.encode(model, [text])
+    tracemalloc.start()
+    ids = pieces.encode(model, [text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids[0]) >= 300_000 and peak < 80 * 300_000
