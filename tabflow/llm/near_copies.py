@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 # similarity of 0.8 all but 2 in a million pairs share one of these 292 bands; at 0.6 one in five does.
 SHARP_SIZE = 4096
 SHARP_ROWS = 14
+# How often texts without a possible partner are taken out before that.
+CHANCES = 3
 _NEXT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -138,27 +140,57 @@ def _sharper_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             bands = np.broadcast_to(np.arange(slots.shape[1], dtype=np.uint64), slots.shape[:2]).copy()
             for k in range(SHARP_ROWS):
                 bands = mix64(bands * _NEXT + slots[:, :, k])
-            yield pa.RecordBatch.from_pydict({"bucket": bands.view(np.int64).ravel(), "id": np.repeat(part["id"].to_numpy(), slots.shape[1])})
+            ids, components = (np.repeat(part[c].to_numpy(), slots.shape[1]) for c in ("id", "component"))
+            yield pa.RecordBatch.from_pydict({"bucket": bands.view(np.int64).ravel(), "id": ids, "component": components})
+
+
+def _single_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 100):
+            part = batch.slice(begin, 100)
+            sets = [np.frombuffer(v.as_buffer(), np.uint32) for v in part["elements"]]
+            ids = np.repeat(part["id"].to_numpy(), [x.size for x in sets])
+            yield pa.RecordBatch.from_pydict({"id": ids, "element": np.concatenate(sets).view(np.int32)})
+
+
+def with_possible_partners(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``members`` (``bucket``, ``id``, ``component``) that may be similar to a text of another component in their buckets.
+
+    Elements that no other text has cannot be shared.  With the size of the smallest text met, they
+    bound a text's similarity to all others, so that texts with enough words of their own need no
+    comparison.  As others may have shared elements only with those, the rest is looked at again.
+    """
+    members = members.join(elements.select("id", "size"), "id")
+    for _ in range(CHANCES):
+        mixed = members.groupBy("bucket").agg(F.min("size").alias("least"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        met = staged(members.join(mixed.select("bucket", "least"), "bucket").groupBy("id", "size").agg(F.min("least").alias("least")), "met")
+        singles = elements.join(met.select("id"), "id").select("id", "elements").mapInArrow(_single_elements, "id long, element int")
+        own = singles.groupBy("element").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+        shared = F.col("size") - F.coalesce("own", F.lit(0))
+        possible = shared >= F.greatest(F.col("size"), F.col("size") + F.col("least") - shared) * similarity - 1e-6
+        members = staged(members.join(met.join(own, "id", "left").filter(possible).select("id"), "id"), "possible")
+    return members.select("bucket", "id", "component")
 
 
 def joined_texts(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """Components (``id``, ``component``) of similar texts, given ``(bucket, id)`` and the ids' shingle sets.
 
     In each bucket all members are compared with one of them, at first the one that shares most
-    buckets with others.  That one is done there; the rest form the bucket of the next turn, in which
-    twice as many are compared with all.  Those that were similar to it stay too, as a text that is
+    buckets with others.  That one is done there; the rest form the bucket of the next turn, and each turn
+    four times as many are compared with all.  Those that were similar to it stay too, as a text that is
     not may still be similar to them.  Texts that are joined already need no
     comparison, so a bucket whose members all belong together is done, and the next ones to compare
     are taken from the smallest components.  So a group of n near-copies costs about n comparisons, not
     n squared, and nothing is left out.
 
     Texts of a large group that are close but not similar meet in many buckets.  What is left after
-    the first turn is therefore dealt anew by longer bands, where such texts hardly meet.
+    the first turn is therefore dealt anew by longer bands, where such texts hardly meet, without
+    those that cannot be similar to any text they met.
     """
     spark = members.sparkSession
     joined = spark.createDataFrame([], "id long, component long")
+    members = members.select("bucket", "id", F.col("id").alias("component"))
     for turn in itertools.count():
-        members = members.join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
         ends = F.min("component").alias("low"), F.max("component").alias("high")
         mixed = members.groupBy("bucket").agg(*ends, F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")).filter("low < high")
         mixed = mixed.dropDuplicates(["low", "high", "n", "ids"])  # buckets of the same texts ask for the same comparisons
@@ -166,15 +198,15 @@ def joined_texts(members: DataFrame, elements: DataFrame, similarity: float) ->
         if members.isEmpty():
             return joined
         if turn == 1:
-            left = elements.join(members.select("id").distinct(), "id").select("id", "elements")
+            left = elements.join(with_possible_partners(members, elements, similarity).select("id", "component").distinct(), "id").select("id", "component", "elements")
             tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # long work on short rows
-            members = staged(left.repartition(tasks, "id").mapInArrow(_sharper_bands, "bucket long, id long"), "sharper-bands")
+            members = staged(left.repartition(tasks, "id").mapInArrow(_sharper_bands, "bucket long, id long, component long"), "sharper-bands")
             continue
         common = members.groupBy("id").agg(F.sum("n").alias("common")).join(elements.select("id", "size"), "id")
         shares = members.groupBy("bucket", "component").agg(F.count("*").alias("share"))
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("share", F.desc("common"), "id"))
         ranked = staged(members.join(common, "id").join(shares, ["bucket", "component"]).select("bucket", "id", "size", "component", place.alias("place")), "ranked")
-        few = 1 << turn
+        few = 4**turn
         pivots = ranked.filter(F.col("place") <= few).select("bucket", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"), F.col("component").alias("other"), F.col("place").alias("before"))
         # No two sets are more similar than the smaller is to the larger in size; the margin is for rounding.
         alike = F.least("size", "pivot_size") >= F.greatest("size", "pivot_size") * similarity - 1e-6
@@ -183,7 +215,8 @@ def joined_texts(members: DataFrame, elements: DataFrame, similarity: float) ->
         compared = pairs.select("id", "pivot").distinct().join(elements, "id").join(right, "pivot")
         links = staged(compared.mapInArrow(_compare, "id long, pivot long, similarity double").filter(F.col("similarity") >= similarity).select("id", "pivot"), "similar")
         joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links.select(F.col("id").alias("a"), F.col("pivot").alias("b"))))
-        members = ranked.filter(F.col("place") > few).select("bucket", "id")
+        rest = ranked.filter(F.col("place") > few).select("bucket", "id")
+        members = rest.join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -77,6 +77,26 @@ def test_near_copies_join_through_a_copy_of_the_first(spark):
     assert {r.id: r.component for r in found} == {0: 0, 1: 0, 2: 0}
 
 
+def test_texts_with_much_of_their_own_are_not_dealt_again(spark, monkeypatch):
+    """Of 42 texts with a common part only the last three, 180 of 220 elements alike, can be similar to another."""
+    own = [range(1000 * (i + 1), 1000 * (i + 1) + (20 if i > 38 else 50)) for i in range(42)]
+    sets = [np.array([*range(200 - len(x)), *x], np.uint32) for x in own]
+    elements = spark.createDataFrame([(i, x.size, bytearray(x.tobytes())) for i, x in enumerate(sets)], "id long, size long, elements binary")
+    members = spark.createDataFrame([(7, i) for i in range(42)], "bucket long, id long")
+    dealt, staged = [], near_copies.staged
+
+    def watched(df, label):
+        out = staged(df, label)
+        if label == "sharper-bands":
+            dealt.extend(r.id for r in out.select("id").distinct().collect())
+        return out
+
+    monkeypatch.setattr(near_copies, "staged", watched)
+    found = {r.id: r.component for r in near_copies.joined_texts(members, elements, 0.8).collect()}
+    assert found == {39: 39, 40: 39, 41: 39}
+    assert set(dealt) <= {39, 40, 41}
+
+
 def test_signature_agreement_is_the_weighted_similarity():
     agree, true = [], None
     for seed in range(30):
