@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import hashed_indices, string_hash
 from tabflow.functions.records import join_record, split_plain, split_quoted
+from tabflow.operators import bayes
 from tabflow.plans import recipes as R
 from tabflow.sources.examples import read_examples
 from tabflow.sources.tables import RECIPE_DOCS, RECIPE_LINES, read_table
@@ -253,6 +254,23 @@ def test_cuisine_predictions_of_few_recipes(spark, scratch, n_rows):
     assert_predictions(R.cuisine_predictions(spark, scratch, f"{scratch}/out").collect(), plain_bayes({i: (c, hashed(x)) for i, c, x in rows}))
 
 
+def test_token_counts_do_not_travel_with_every_example(spark, monkeypatch):
+    """Counts go to blocks of examples, so none are dealt by id; rows without id or tokens are judged as they are."""
+    monkeypatch.setattr(bayes, "BLOCK_SIZE", 40, raising=False)
+    examples = {i: (None if i % 7 == 0 else "abc"[i % 3], {i % 3, 10 + i % 5, 20 + i % 11} if i % 10 else set()) for i in range(200)}
+    odd = [(None, None, [1, 10]), (1000, None, None)]
+    schema = "id long, label string, tokens array<int>"
+    found = bayes.predict(spark.createDataFrame([(i, c, sorted(x)) for i, (c, x) in examples.items()] + odd, schema))
+    got = {r.id: r for r in found.collect()}
+    largest = Counter(c for c, _ in examples.values() if c).most_common(1)[0][1]
+    assert got.pop(None).score == pytest.approx(math.log(largest / sum(c is not None for c, _ in examples.values())))
+    assert tuple(got.pop(1000)) == (1000, None, None, None)
+    expected = plain_bayes(examples)
+    assert {i: (r.label, r.predicted) for i, r in got.items()} == {i: v[:2] for i, v in expected.items()}
+    assert all(r.score == pytest.approx(expected[i][2]) for i, r in got.items())
+    assert "hashpartitioning(id#" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_examples_train_a_classifier(spark, small_dir, scratch):
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import StringIndexer, VectorSlicer
