manifest_csv_rejects: split each manifest line once to validate it

Symptom: Listing the rejects of 338,000 manifest lines took 14,115 task seconds per GB of input.
Evidence: The filter on the reason moved below the projections that make it, and with that the expression that splits a line was written out 73 times in one condition.
Fix: The reason of a reject evaluates the split fields and the record once each and passes them to its checks. The checks are the same; the manifest ingest jobs share them.
Effect: at 1 GB of input CPU 1775 -> 283 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 138 -> 13 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 9990 -> 814 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 480 -> 34 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 1597 -> 266 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 124 -> 14 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -9,6 +9,8 @@ lower-cased, is ``male`` or ``female``.  The first failing check names the rejec
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,8 +52,29 @@ def is_decimal(value: Column) -> Column:
     return value.rlike(DECIMAL)
 
 
-def reject_reason(line: Column, fields: Column, header: Column, record: Column) -> Column:
-    """The first failing check of a record, or null for a valid record (``record`` from ``record_map``)."""
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is evaluated once however often ``body`` uses it.
+
+    A column would be written out at each use when a filter on the result moves below the projection that makes it.
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
+def reject_reason(line: Column, fields: Column, header: Column) -> Column:
+    """The first failing check of a record, or null for a valid record."""
+
+    def check(found: Column) -> Column:
+        return (
+            F.when(~line.rlike(WELL_QUOTED), F.lit(REASON_QUOTE))
+            .when(F.size(found) != F.size(header), F.lit(REASON_FIELD_COUNT))
+            .otherwise(_once(record_map(found, header), lambda record: _bad_field(header, record)))
+        )
+
+    return _once(fields, check)
+
+
+def _bad_field(header: Column, record: Column) -> Column:
+    """Why a field of ``record`` (from ``record_map``) is not valid: its type comes first, then its value; null when all are."""
     def present(name: str) -> Column:
         return F.array_contains(header, F.lit(name))
 
@@ -68,12 +91,7 @@ def reject_reason(line: Column, fields: Column, header: Column, record: Column)
     pclass = field(record, "Pclass").try_cast("int")
     sex = F.lower(F.trim(F.coalesce(field(record, "Sex"), F.lit(""))))
     bad_value = (present("Survived") & ~survived.isin(0, 1)) | ~pclass.between(1, 3) | ~sex.isin(*SEXES)
-    return (
-        F.when(~line.rlike(WELL_QUOTED), F.lit(REASON_QUOTE))
-        .when(F.size(fields) != F.size(header), F.lit(REASON_FIELD_COUNT))
-        .when(bad_int | bad_dec, F.lit(REASON_TYPE))
-        .when(F.coalesce(bad_value, F.lit(True)), F.lit(REASON_VALUE))
-    )
+    return F.when(bad_int | bad_dec, F.lit(REASON_TYPE)).when(F.coalesce(bad_value, F.lit(True)), F.lit(REASON_VALUE))
 
 
 def typed_columns(record: Column) -> list[Column]:

@@ -105,6 +105,20 @@ def test_ingest_and_rejects_match_direct_rules(spark, request, which, scratch):
     assert again == got
 
 
+def test_rejects_split_each_line_once(spark, scratch):
+    """Made-up lines, one for each reason, a null, a blank and a repeated one; the filter on the reason repeats no parsing."""
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    good = '1,0,3,"A, Mr. B",male,,0,0,T,7.5,,S'
+    bad = {4: (good.replace('B"', "B"), "quote"), 5: (good + ",", "field_count"), 6: ("x" + good, "type"), 7: (good.replace(",3,", ",4,"), "value"), 8: (good.replace("7.5", "1e3").replace(",0,3,", ",2,3,"), "type")}
+    lines = [(1, header), (2, good), (3, None), *((k, v[0]) for k, v in bad.items()), (8, bad[8][0]), (9, "  "), (None, good)]
+    rows = spark.createDataFrame([("f", k, x) for k, x in lines], "file_name string, line_no int, line string")
+    rows.selectExpr("*", "timestamp'2026-03-01' AS received_at").write.parquet(f"{scratch}/manifest_csv.parquet")
+    found = M.manifest_csv_rejects(spark, scratch)
+    assert {tuple(r) for r in found.collect()} == {("f", k, *v) for k, v in bad.items()} and found.count() == len(bad)
+    # Once to find the rejects, once to name their reason, once for the headers.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") <= 3
+
+
 def test_file_report_laws(spark, odd_dir):
     report = M.manifest_file_report(spark, odd_dir).collect()
     kept = M.manifest_csv_ingest(spark, odd_dir).count()
