@@ -8,13 +8,13 @@ the support of a binary sparse vector of width 2^31 - 1 (never densified).
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import MASK31, hashed_indices, string_hash
 from tabflow.functions.records import head, join_record, line_label, split_plain, split_quoted, tail
 from tabflow.operators import bayes
+from tabflow.operators.itemsets import frequent_sets, item_counts
 from tabflow.session import deal, fresh_dir, scratch_root
 from tabflow.sources.examples import write_examples
 from tabflow.sources.json import read_json_arrays
@@ -225,21 +225,21 @@ def ingredient_combinations(spark: SparkSession, data_dir: str, least_recipes: i
     """Sets of two or more ingredients that at least ``least_recipes`` and ``least_share`` of all recipes hold in full.
 
     ``lift`` says how much more often the set occurs than if its ingredients were chosen on their own.
-    The sets come from FP-growth, which deals the recipes by their frequent ingredients and never
-    lists candidates.  Without recipes there is no set.
+    The recipes are read twice: to count each ingredient, and to find the sets of frequent ones.
+    Without recipes there is no set.
     """
     scratch_root(spark)
     baskets = distinct_recipes(spark, data_dir).select(F.array_distinct(F.array_compact("ingredients")).alias("items")).persist()
     try:
-        n = baskets.count()
-        # Half a recipe less than wanted, so that rounding the share loses no set; the exact bound follows.
-        least = max(float(least_recipes), least_share * n)
-        found = FPGrowth(minSupport=min(max(least - 0.5, 0.0) / max(n, 1), 1.0)).fit(baskets).freqItemsets
-        held = found.where(F.col("freq") >= least - 1e-6).checkpoint(eager=True)
+        counts = item_counts(baskets).checkpoint(eager=True)
+        n = counts.agg(F.sum("first")).first()[0] or 0
+        least = max(float(least_recipes), least_share * n) - 1e-6
+        # At most the ingredients of an average recipe, divided by the least share.
+        single = counts.where(F.col("item").isNotNull() & (F.col("n") >= least)).orderBy(F.desc("n"), "item").collect()
+        sets = frequent_sets(baskets, [r.item for r in single], least).checkpoint(eager=True)
     finally:
         baskets.unpersist()
-    single = held.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / n).alias("share"))
-    sets = held.where(F.size("items") > 1).select(F.array_sort("items").alias("ingredients"), F.col("freq").alias("n_recipes"))
-    each = sets.select("ingredients", "n_recipes", F.explode("ingredients").alias("item")).join(single, "item")
-    together = each.groupBy("ingredients", "n_recipes").agg(F.product("share").alias("by_chance"))
-    return together.select("ingredients", "n_recipes", (F.col("n_recipes") / n / F.col("by_chance")).alias("lift"))
+    names, shares = F.array(*(F.lit(r.item) for r in single)).cast("array<string>"), F.array(*(F.lit(r.n / n) for r in single)).cast("array<double>")
+    by_chance = F.aggregate("places", F.lit(1.0), lambda product, p: product * F.get(shares, p))
+    ingredients = F.array_sort(F.transform("places", lambda p: F.get(names, p)))
+    return sets.select(ingredients.alias("ingredients"), F.col("n").alias("n_recipes"), (F.col("n") / n / by_chance).alias("lift"))

@@ -325,6 +325,28 @@ def test_ingredient_combinations(spark, request, which):
     assert got.keys() == expected.keys() and all(got[s] == pytest.approx(expected[s]) for s in expected)
 
 
+def test_ingredient_combinations_read_the_recipes_twice(spark, scratch, monkeypatch):
+    """Made-up recipes with copies, repeats, nulls and empty lists: read to count ingredients and to find sets, no more."""
+    lists = [["salt", "oil", None, "salt"], ["oil", "salt", "é"], [], [None], ["é", "salt", "oil", ""]] * 12
+    rows = [(i, "x", x) for i, x in enumerate(lists)] + [(0, "x", lists[0]), (None, "x", ["salt"]), (99, "x", None)]
+    spark.createDataFrame(rows, "id long, cuisine string, ingredients array<string>").write.parquet(f"{scratch}/recipe_docs.parquet")
+    seen, read = spark.sparkContext.accumulator(0), R.distinct_recipes
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark.range(0)), "persist", lambda df: df)
+        m.setattr(R, "distinct_recipes", lambda *a: read(*a).mapInArrow(counted, "id long, cuisine string, ingredients array<string>"))
+        found = {tuple(r.ingredients): (r.n_recipes, r.lift) for r in R.ingredient_combinations(spark, scratch).collect()}
+    baskets = [{x for x in items if x is not None} for items in lists] + [{"salt"}, set()]
+    expected = plain_combinations(baskets, 10)
+    assert found.keys() == expected.keys() and all(found[s] == pytest.approx(expected[s]) for s in expected)
+    assert seen.value == 2 * len(baskets)
+
+
 @pytest.mark.parametrize("job", [R.ingredient_document_frequency, R.top_ingredients_per_cuisine], ids=lambda j: j.__name__)
 def test_repeats_are_counted_inside_a_recipe(spark, tmp_path, job):
     """No task keeps a count for every recipe and ingredient: the recipes' ids are only used to drop copies."""
